@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplytics.operators import approx, paths, quality, stats
 from shoplytics.operators import channels as C
 from shoplytics.operators import products as P
 from shoplytics.operators import sessions as S
@@ -217,3 +218,66 @@ def page_session_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.session_orders(load_tables(spark, data_dir).orders)
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return paths.conversion_funnel(t.sessions, t.pageviews)
+
+
+def product_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.product_funnel(load_tables(spark, data_dir).pageviews)
+
+
+def common_paths_before_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return paths.common_paths_before_purchase(t.pageviews, t.orders)
+
+
+def crawler_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return paths.crawler_sessions(t.pageviews, t.sessions)
+
+
+def page_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return paths.page_transition_matrix(t.pageviews, t.sessions)
+
+
+def page_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return paths.page_steady_state(spark, t.pageviews, t.sessions)
+
+
+def utm_tags_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.utm_tags_from_urls(load_tables(spark, data_dir).pageviews)
+
+
+def normalized_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.normalized_page_counts(load_tables(spark, data_dir).pageviews)
+
+
+def input_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return quality.input_quality_checks(t.sessions, t.pageviews, t.orders, t.items, t.refunds)
+
+
+def approx_daily_page_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_page_sessions(load_tables(spark, data_dir).pageviews)
+
+
+def approx_weekly_sessions_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_weekly_sessions_by_source(load_tables(spark, data_dir).sessions)
+
+
+def order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.order_value_quantiles(load_tables(spark, data_dir).orders)
+
+
+def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_landing_pages(load_tables(spark, data_dir).pageviews)
+
+
+def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return stats.ab_test_significance(W.landing_page_test(t.sessions, t.pageviews))
