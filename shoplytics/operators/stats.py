@@ -8,9 +8,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def normal_two_sided_p(z: pd.Series) -> pd.Series:
     """Two-sided tail probability of a standard normal: erfc(|z| / sqrt(2))."""
     return z.map(lambda v: None if v is None or pd.isna(v) else math.erfc(abs(v) / math.sqrt(2.0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import approx, paths, quality, stats
+from shoplytics.operators import approx, models, paths, quality, stats
 from shoplytics.operators import channels as C
 from shoplytics.operators import products as P
 from shoplytics.operators import sessions as S
@@ -281,3 +281,22 @@ def approx_top_landing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return stats.ab_test_significance(W.landing_page_test(t.sessions, t.pageviews))
+
+
+def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return models.conversion_propensity_model(t.sessions, t.pageviews, t.orders)
+
+
+def weekly_sessions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.weekly_sessions_forecast(load_tables(spark, data_dir).sessions)
+
+
+def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return models.refund_risk_model(t.items, t.refunds)
+
+
+def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return models.markov_channel_attribution(t.sessions, t.orders)
