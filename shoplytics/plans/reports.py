@@ -83,23 +83,23 @@ def product_results(t: ShopTables) -> list[tuple[str, Callable[[], DataFrame]]]:
 
 def traffic_trend_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the five traffic analyses -> result, row_count."""
-    out = out_dir or job_dir(spark, "reports", "traffic_trend")
+    out = out_dir or job_dir(spark, "reports", "traffic_trend", source=data_dir)
     return write_results(spark, out, traffic_results(load_tables(spark, data_dir)))
 
 
 def website_performance_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the page, landing-page and billing-test analyses -> result, row_count."""
-    out = out_dir or job_dir(spark, "reports", "website_performance")
+    out = out_dir or job_dir(spark, "reports", "website_performance", source=data_dir)
     return write_results(spark, out, website_results(load_tables(spark, data_dir)))
 
 
 def channel_seasonality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the channel, mix and seasonality analyses -> result, row_count."""
-    out = out_dir or job_dir(spark, "reports", "channel_seasonality")
+    out = out_dir or job_dir(spark, "reports", "channel_seasonality", source=data_dir)
     return write_results(spark, out, channel_results(load_tables(spark, data_dir)))
 
 
 def product_sales_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the product sales, launch, pathing, cross-sell, portfolio and refund analyses."""
-    out = out_dir or job_dir(spark, "reports", "product_sales")
+    out = out_dir or job_dir(spark, "reports", "product_sales", source=data_dir)
     return write_results(spark, out, product_results(load_tables(spark, data_dir)))

@@ -57,6 +57,6 @@ def session_facts(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame)
 def session_fact_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the session table; returns the written table."""
     t = load_tables(spark, data_dir)
-    path = out_dir or job_dir(spark, "session_facts")
+    path = out_dir or job_dir(spark, "session_facts", source=data_dir)
     write_result(session_facts(t.sessions, t.pageviews, t.orders), path)
     return spark.read.parquet(path)

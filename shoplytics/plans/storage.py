@@ -13,7 +13,7 @@ the same version again.
 
 from __future__ import annotations
 
-import os
+import hashlib
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -30,9 +30,17 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's outputs under the shared work root."""
-    return "/".join([work_root(spark), "shoplytics", *parts])
+def job_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A folder for one job's outputs under the shared work root.
+
+    With `source` (the input folder), outputs and checkpoints of runs over
+    different inputs never share a folder.
+    """
+    tail = list(parts)
+    if source is not None:
+        digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:10]
+        tail.append(f"src-{digest}")
+    return "/".join([work_root(spark), "shoplytics", *tail])
 
 
 def write_result(df: DataFrame, path: str) -> None:

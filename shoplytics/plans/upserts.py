@@ -70,7 +70,7 @@ def refresh_days(
     Returns the table after the last batch.
     """
     t = load_tables(spark, data_dir)
-    table = VersionedTable(spark, table_dir or job_dir(spark, "daily_metrics"))
+    table = VersionedTable(spark, table_dir or job_dir(spark, "daily_metrics", source=data_dir))
     for first_day, last_day in days:
         table.merge(daily_metrics(t.sessions, t.orders, first_day, last_day), ["day"])
     return table.snapshot()
@@ -164,5 +164,5 @@ def refund_upsert(spark: SparkSession, data_dir: str, table_dir: str | None = No
        last_refund_at, refunded_usd
     """
     t = load_tables(spark, data_dir)
-    return merge_refunds(spark, t.refunds, t.items, table_dir or job_dir(spark, "refund_status"))
+    return merge_refunds(spark, t.refunds, t.items, table_dir or job_dir(spark, "refund_status", source=data_dir))
 

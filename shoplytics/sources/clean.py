@@ -76,7 +76,7 @@ def load_shop_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     `out_dir/quarantine/<table>` with `table_name`, `rule` and the row as
     JSON. A rerun replaces all outputs.
     """
-    out = out_dir or job_dir(spark, "clean_load")
+    out = out_dir or job_dir(spark, "clean_load", source=data_dir)
     clean_dir = f"{out}/clean"
     stats = []
     for name in LOAD_ORDER:

@@ -51,8 +51,8 @@ def _run(query_builder) -> None:
     query.awaitTermination()
 
 
-def _dirs(spark: SparkSession, name: str, out_dir: str | None) -> tuple[str, str]:
-    root = out_dir or job_dir(spark, "streams", name)
+def _dirs(spark: SparkSession, name: str, out_dir: str | None, data_dir: str) -> tuple[str, str]:
+    root = out_dir or job_dir(spark, "streams", name, source=data_dir)
     return root, f"{root}/_checkpoints"
 
 
@@ -63,7 +63,7 @@ def pageview_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | No
     Copies are dropped across batches and restarts; late rows are kept.
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "pageview_ingest", out_dir)
+    root, ck = _dirs(spark, "pageview_ingest", out_dir, data_dir)
     pv = read_stream(spark, data_dir, "website_pageviews").dropDuplicates([PVID])
     _run(pv.writeStream.format("parquet").option("checkpointLocation", f"{ck}/pageviews").option(
         "path", f"{root}/pageviews"
@@ -86,7 +86,7 @@ def order_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
     a price or cost is negative, or any column is null.
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "order_ingest", out_dir)
+    root, ck = _dirs(spark, "order_ingest", out_dir, data_dir)
     orders = read_stream(spark, data_dir, "shop_orders")
     valid = orders.filter(order_is_valid()).dropDuplicates(["order_id"])
     rejects = orders.filter(~order_is_valid())
@@ -113,7 +113,7 @@ def stream_hourly_sessions_by_source(spark: SparkSession, data_dir: str, out_dir
     in any order still count in their own hour. Session ids are unique in
     the session table, so the count needs no deduplication state.
     """
-    root, ck = _dirs(spark, "hourly_sessions_by_source", out_dir)
+    root, ck = _dirs(spark, "hourly_sessions_by_source", out_dir, data_dir)
     s = read_stream(spark, data_dir, "website_sessions")
     agg = s.groupBy(F.window("created_at", "1 hour").alias("w"), "utm_source").agg(F.count(SID).alias("sessions"))
 
@@ -135,7 +135,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | Non
     by the stream's deduplication state before they reach the window counts.
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "hourly_revenue", out_dir)
+    root, ck = _dirs(spark, "hourly_revenue", out_dir, data_dir)
     o = read_stream(spark, data_dir, "shop_orders").dropDuplicates(["order_id"])
     agg = o.groupBy(F.window("created_at", "1 hour").alias("w")).agg(
         F.count("order_id").alias("orders"),
@@ -168,7 +168,7 @@ def stream_landing_bounce(spark: SparkSession, data_dir: str, out_dir: str | Non
     whenever they arrive.
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "landing_bounce", out_dir)
+    root, ck = _dirs(spark, "landing_bounce", out_dir, data_dir)
     pv = read_stream(spark, data_dir, "website_pageviews").dropDuplicates([PVID])
     per_session = pv.groupBy(SID).agg(
         F.min_by(URL, PVID).alias("landing_page"),
@@ -198,7 +198,7 @@ def stream_daily_conversion(spark: SparkSession, data_dir: str, out_dir: str | N
     never arrives have no day and are left out of the roll-up.
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "daily_conversion", out_dir)
+    root, ck = _dirs(spark, "daily_conversion", out_dir, data_dir)
     s = read_stream(spark, data_dir, "website_sessions").select(
         F.lit("s").alias("kind"),
         F.col(SID).alias("id"),
@@ -242,7 +242,7 @@ def stream_refund_watch(spark: SparkSession, data_dir: str, out_dir: str | None
     up to (product, week).
     """
     _use_rocksdb(spark)
-    root, ck = _dirs(spark, "refund_watch", out_dir)
+    root, ck = _dirs(spark, "refund_watch", out_dir, data_dir)
     items = read_table(spark, data_dir, "order_items").select("order_item_id", "product_id")
     r = read_stream(spark, data_dir, "order_item_refunds").dropDuplicates(["order_item_refund_id"])
     per_item = (
