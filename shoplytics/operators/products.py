@@ -2,8 +2,8 @@
 
 Orders are deduplicated by id, then reduced to one row per session before any
 join with sessions or pageviews, so joins never multiply measures (except in
-`cross_sell_impact`, which reproduces the original report's row weighting on
-purpose and computes it arithmetically instead of materialising the rows).
+`cross_sell_impact`, which keeps the established cross-sell report's row
+weighting on purpose and computes it arithmetically instead of materialising the rows).
 """
 
 from __future__ import annotations
@@ -137,8 +137,8 @@ def cross_sell_impact(
     -> time_period, cart_sessions, click_through, cart_ctr, orders_placed,
        product_purchased, prod_per_order, revenue, aov, rev_per_cart_session
 
-    The original report joins cart views, later views and orders on the
-    session alone, so a session with `a` cart views in all, `n` of them in
+    The established cross-sell report joins cart views, later views and
+    orders on the session alone, so a session with `a` cart views in all, `n` of them in
     the period, click-throughs in `k` periods and `m` orders stands for
     n * max(k, 1) * max(a * m, 1) joined rows. Those weights are computed per
     session instead of materialising the rows, which keeps the work linear.

@@ -1,6 +1,6 @@
 """Session-level building blocks shared by the analyses.
 
-Input contract: `website_sessions` holds one row per `website_session_id`, so
+Input assumption: `website_sessions` holds one row per `website_session_id`, so
 session counts over that table are plain (conditional) row counts. Pageviews
 and orders may hold identical copies of a row; copies share their id, and
 every count over them is a distinct count of ids.

@@ -1,6 +1,6 @@
 """Load the raw shop tables into clean tables, quarantining bad rows.
 
-Per table, in reference order (a table is checked against the clean
+Per table, in dependency order (a table is checked against the clean
 versions of the tables it points to, so failures cascade):
 
 1. read with the declared schema;

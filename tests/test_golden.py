@@ -120,7 +120,7 @@ def test_product_pathing(shop):
     assert got == [("post", 1, 1, 0, 0.0, 1, 1.0), ("pre", 2, 1, 1, 0.5, 0, 0.0)]
 
 
-def test_cross_sell_counts_joined_rows_like_the_original_report(shop):
+def test_cross_sell_counts_joined_rows_like_the_established_report(shop):
     got = rows(products.cross_sell_impact(shop["pv"], shop["o"], "/cart", ALL, CUT, ("pre", "post")))
     assert got == [
         ("post", 2, 4, 2.0, 4, 8, 2.0, Decimal("440.00"), 110.0, 220.0),
