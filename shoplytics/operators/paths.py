@@ -168,12 +168,18 @@ def page_transitions(pageviews: DataFrame, exclude_sessions: DataFrame | None) -
 
     -> website_session_id, website_pageview_id, from_page, to_page
     """
-    views = pageviews.select(SID, PVID, F.coalesce(F.col(URL), F.lit(NULL_PAGE)).alias("page")).dropDuplicates(
-        [PVID]
-    )
+    views = pageviews.select(SID, PVID, F.coalesce(F.col(URL), F.lit(NULL_PAGE)).alias("page"))
     if exclude_sessions is not None:
         views = views.join(exclude_sessions.select(SID), SID, "left_anti")
-    linked = next_in_group(views, SID, PVID, pageview_chunk(), ["page"])
+    # One shuffle by (session, id chunk) serves both the removal of copies
+    # (copies share their session and chunk) and the chunked windows.
+    views = (
+        views.withColumn("_c", pageview_chunk())
+        .repartition(SID, "_c")
+        .groupBy(SID, "_c", PVID)
+        .agg(F.min("page").alias("page"))
+    )
+    linked = next_in_group(views, SID, PVID, F.col("_c"), ["page"]).drop("_c")
     return linked.select(
         SID,
         PVID,
