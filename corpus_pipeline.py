@@ -8,15 +8,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.llm import exact, jobs, mixing, packing
+from shoplytics.llm import exact, jobs, mixing, near_duplicates, packing, toxicity
 from shoplytics.llm.tables import save
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that a classifier learned from the folder's `labels` doesn't find toxic."""
+    return toxicity.harmless_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each text."""
     return exact.distinct_documents(docs, exact.new_index(spark))
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return near_duplicates.distinct_documents(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that sources reach their target sizes."""
     return mixing.mixed_documents(docs)
@@ -28,7 +38,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("exact dedup", drop_copies),
+    ("near dedup", drop_near_copies),
     ("source mix", mix_sources),
     ("packing", pack_sequences),
 ]

@@ -60,7 +60,10 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     are ignored, and an empty batch gives an empty result.
     """
     digests = save(docs.select(F.col("doc_id").cast("long"), text_digest(F.col("text")).alias("text_sha256")), "digests")
-    texts = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Saved, or else the planner would move the anti-join below this aggregation, onto every copy.
+    texts = save(
+        digests.groupBy("text_sha256").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "texts"
+    )
     index.append(texts.join(index.entries().hint("merge"), "text_sha256", "left_anti"))
     # Read back as a plain table, the decisions join like any other: a text with
     # very many copies is then split over several tasks.

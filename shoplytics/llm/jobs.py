@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import exact, mixing, packing
+from shoplytics.llm import exact, mixing, near_duplicates, packing, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,3 +34,13 @@ def tokenizer_file() -> str:
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training sequences of 2048 tokens from all documents; see `packing.pack`."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file())
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to; see `near_duplicates.classes`."""
+    return near_duplicates.classes(read(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labels that aren't held out; see `toxicity.score_documents`."""
+    return toxicity.score_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
