@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import exact, mixing, near_duplicates, packing, toxicity
+from shoplytics.llm import exact, fingerprints, lines, mixing, near_duplicates, packing, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -44,3 +44,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document, learned from labels that aren't held out; see `toxicity.score_documents`."""
     return toxicity.score_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to WARC files and read back; see `warc.archive_round_trip`."""
+    return warc.archive_round_trip(spark, read(spark, data_dir, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of each document and an edited copy; see `fingerprints.fingerprint_documents`."""
+    chunks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return fingerprints.fingerprint_documents(read(spark, data_dir, "documents"), chunks)
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that repeat an earlier one; see `lines.repeated_lines`."""
+    return lines.repeated_lines(read(spark, data_dir, "documents"))

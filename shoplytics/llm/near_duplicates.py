@@ -10,8 +10,10 @@
    Jaccard similarity. Runs of ROWS draws are hashed to a bucket; texts with a
    similarity of 0.8 meet in at least one bucket with a probability of 0.9998.
 3. In each bucket, texts are compared with one leader by exact weighted Jaccard
-   similarity, never all with all. Buckets whose texts are still in several
-   groups get another leader, until a round finds no new link.
+   similarity, never all with all. Buckets whose texts are then still in several
+   groups are gone through again with other leaders. Two texts that are only
+   like each other, and like no leader in any of the buckets they share, stay
+   apart.
 4. Linked texts form classes.
 """
 
@@ -29,6 +31,8 @@ from shoplytics.llm.components import connected_components
 from shoplytics.llm.tables import keep_rows, row_id, save, text_or_empty
 
 SAMPLES, ROWS = 64, 4
+#: How many leaders each bucket gets.
+ROUNDS = 2
 #: Slots of the document frequencies and of the random values, both 2^16.
 SLOT_BITS = 16
 
@@ -155,35 +159,28 @@ def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
     ).mapInArrow(verify, "id long, leader long")
 
 
-def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame | None:
+def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Components (node, component) of similar texts among those that share a bucket (members: bucket, id)."""
     candidates = members.select("id").distinct()
     vectors = save(vectors_of(texts.join(candidates, "id", "left_semi"), idf), "vectors")
-    groups, links, compared, turn = None, None, None, 0
-    while True:
-        grouped = members.withColumn("component", F.col("id")) if groups is None else (
-            members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        )
-        grouped = save(grouped, "grouped")
-        leaders = save(
+    links = None
+    for turn in range(ROUNDS):
+        grouped = members.withColumn("component", F.col("id"))
+        if links is not None:
+            groups = save(connected_components(links.toDF("a", "b")), "components").toDF("id", "component")
+            grouped = save(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
+        leaders = (
             grouped.groupBy("bucket")
             .agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("first"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high")
-            .select("bucket", F.col("first.id").alias("leader"), F.col("first.component").alias("led")),
-            "leaders",
+            .select("bucket", F.col("first.id").alias("leader"), F.col("first.component").alias("led"))
         )
-        pairs = grouped.join(leaders, "bucket").filter("component != led").select("id", "leader").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["id", "leader"], "left_anti")
-        pairs = save(pairs, "pairs")
+        leaders = save(leaders, "leaders")
+        pairs = save(grouped.join(leaders, "bucket").filter("component != led").select("id", "leader").distinct(), "pairs")
         found = save(similar(pairs, vectors, threshold), "links")
-        if found.isEmpty():
-            return groups
         links = found if links is None else links.unionByName(found)
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        groups = save(connected_components(links.toDF("a", "b")), "components")
-        turn += 1
+    return connected_components(links.toDF("a", "b"))
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -207,9 +204,7 @@ def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
     members = save(entries.join(shared, "bucket", "left_semi"), "members")
     groups = links_between(texts, members, idf, threshold)
-    named = firsts.withColumn("class_id", F.col("id")) if groups is None else (
-        firsts.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("class_id", F.coalesce("component", "id"))
-    )
+    named = firsts.join(groups.toDF("id", "component"), "id", "left").withColumn("class_id", F.coalesce("component", "id"))
     named = save(named.select("digest", "class_id"), "classes")
     return drawn.drop("buckets").join(named, "digest").select(
         "doc_id", "class_id", (F.col("id") == F.col("class_id")).alias("kept"), "id", "digest"

@@ -32,14 +32,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def powers(base: int, n: int) -> np.ndarray:
-    """1, base, base²... modulo 2⁶⁴."""
+@lru_cache(maxsize=8)
+def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, dtype="u8")
     factors[0] = 1
     return np.cumprod(factors, dtype="u8")
 
 
+def powers(base: int, n: int) -> np.ndarray:
+    """At least n of 1, base, base²... modulo 2⁶⁴."""
+    return _powers(base, max(2 * BLOCK, 1 << n.bit_length()))
+
+
 def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of texts of about BLOCK bytes: (index of the first, bytes, offsets of each text)."""
     ends = np.frombuffer(texts.buffers()[1], dtype="i4", count=len(texts) + 1, offset=4 * texts.offset).astype("i8")
@@ -64,8 +68,8 @@ def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for edge, at in ((begins, ends[:-1][filled]), (stops, ends[1:][filled] - 1)):  # words end with their text
         edge[at] = word[at]
     begins, stops = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    n = 1 << int(len(data)).bit_length()
-    sums = np.concatenate([np.zeros(1, dtype="u8"), np.cumsum(code * powers(BASE, n)[: len(data)], dtype="u8")])
+    n = len(data)
+    sums = np.concatenate([np.zeros(1, dtype="u8"), np.cumsum(code * powers(BASE, n)[:n], dtype="u8")])
     return mix((sums[stops] - sums[begins]) * powers(pow(BASE, -1, 1 << 64), n)[begins]), np.searchsorted(begins, ends)
 
 
