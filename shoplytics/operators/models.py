@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shoplytics.functions.exprs import ts, week_start_monday
 from shoplytics.functions.sequences import next_in_group
+from shoplytics.operators.quality import normalise_url
 from shoplytics.operators.sessions import SEARCH_REFERERS, SID, channel_group, session_landing_page, session_orders
 
 NO_GROUP = "(none)"
@@ -50,7 +51,7 @@ def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
         "created_at",
         F.coalesce("device_type", F.lit(NO_GROUP)).alias("device"),
         "channel",
-        F.coalesce("landing_page", F.lit(NO_GROUP)).alias("landing"),
+        F.coalesce(normalise_url(F.col("landing_page")), F.lit(NO_GROUP)).alias("landing"),
         F.hour("created_at").cast("string").alias("hour"),
         F.weekday("created_at").cast("string").alias("weekday"),
         F.coalesce("is_repeat_session", F.lit(0)).cast("double").alias("repeat"),
@@ -204,8 +205,12 @@ def journey_transitions(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     return steps.unionByName(firsts).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _conversion_probability(edges: DataFrame, removed: str | None, steps: int = 60) -> DataFrame:
-    """P(reach '(conversion)' from '(start)') with one channel's state removed (it leads to '(null)')."""
+def _conversion_probability(edges: DataFrame, removed: str | None, tolerance: float = 1e-12) -> float:
+    """P(reach '(conversion)' from '(start)') with one channel's state removed (it leads to '(null)').
+
+    The chain has one state per channel group. It is squared until the journeys
+    still under way from the start have a probability below `tolerance`.
+    """
     p = edges
     if removed is not None:
         p = p.withColumn("dst", F.when(F.col("src") == removed, F.lit(NULL_STATE)).otherwise(F.col("dst")))
@@ -214,7 +219,10 @@ def _conversion_probability(edges: DataFrame, removed: str | None, steps: int =
         [(CONVERSION, CONVERSION, 1.0), (NULL_STATE, NULL_STATE, 1.0)], "src string, dst string, p double"
     )
     p = p.unionByName(absorbing).checkpoint(eager=True)
-    for _ in range(6):  # repeated squaring: 2^6 = 64 steps
+    while True:
+        ends = {r["dst"]: r["p"] for r in p.filter(F.col("src") == START).collect()}
+        if sum(share for end, share in ends.items() if end not in (CONVERSION, NULL_STATE)) <= tolerance:
+            return ends.get(CONVERSION, 0.0)
         a, b = p.alias("a"), p.alias("b")
         p = (
             a.join(b, F.col("a.dst") == F.col("b.src"))
@@ -222,7 +230,6 @@ def _conversion_probability(edges: DataFrame, removed: str | None, steps: int =
             .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p"))
             .checkpoint(eager=True)
         )
-    return p.filter((F.col("src") == START) & (F.col("dst") == CONVERSION)).select("p")
 
 
 def markov_channel_attribution(sessions: DataFrame, orders: DataFrame) -> DataFrame:
@@ -237,13 +244,11 @@ def markov_channel_attribution(sessions: DataFrame, orders: DataFrame) -> DataFr
     totals = counts.groupBy("src").agg(F.sum("n").alias("total"))
     edges = counts.join(totals, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("p"))
     edges = edges.checkpoint(eager=True)
-    base = _conversion_probability(edges, None).first()
-    base_p = float(base[0]) if base else 0.0
+    base_p = _conversion_probability(edges, None)
     channels = [r[0] for r in edges.select("src").distinct().collect() if r[0] not in (START,)]
     effects = []
     for ch in channels:
-        row = _conversion_probability(edges, ch).first()
-        without = float(row[0]) if row else 0.0
+        without = _conversion_probability(edges, ch)
         effects.append((ch, (base_p - without) / base_p if base_p > 0 else 0.0))
     spark = sessions.sparkSession
     eff = spark.createDataFrame(effects, "channel_group string, removal_effect double")

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exprs import TimeRange, ratio
 from shoplytics.functions.sequences import next_in_group
 from shoplytics.operators.products import PRODUCT_PAGES
-from shoplytics.operators.sessions import PVID, SID, URL, chosen_sessions
+from shoplytics.operators.sessions import PVID, SID, URL, chosen_sessions, pageview_chunk
 
 # Checkout steps after a product page, in funnel order.
 CHECKOUT_STEPS = (
@@ -31,11 +31,6 @@ NULL_PAGE = "(null)"
 EXIT = "(exit)"
 
 
-def pageview_chunk(col: str = PVID) -> Column:
-    """Splits a session's views into ranges of ids (about 2^40 ids each)."""
-    return F.shiftright(F.col(col), 40)
-
-
 def conversion_funnel(
     sessions: DataFrame,
     pageviews: DataFrame,
@@ -212,58 +207,23 @@ def page_transition_matrix(
 
 
 def page_steady_state(
-    spark: SparkSession,
-    pageviews: DataFrame,
-    sessions: DataFrame,
-    exclude_sessions: DataFrame | None = None,
-    min_views: int = 500,
-    tolerance: float = 1e-12,
-    max_doublings: int = 10,
+    pageviews: DataFrame, sessions: DataFrame, exclude_sessions: DataFrame | None = None, min_views: int = 500
 ) -> DataFrame:
     """Long-run share of views per page under the transition chain -> page, share.
 
     '(exit)' moves to each landing page with that page's share of landings.
-    Starting from the landing shares, the chain is applied by repeated
-    squaring: after k rounds the shares are those after 2^k steps, so 10
-    rounds cover 1024 steps. Rounds stop once no share moves by more than
-    `tolerance`. Each round is a join of the edge list with itself and an
-    aggregate, and the lineage is cut with a checkpoint every round.
+    Every view is entered once (from a view or by a landing) and left once (to a
+    view or the exit). In the long run each page therefore holds its views, and
+    '(exit)' the sessions, as a share of views and sessions together. One count
+    per page gives the result; the chain needs no iteration.
     """
     if exclude_sessions is None:
         exclude_sessions = crawler_sessions(pageviews, sessions, min_views)
-    matrix = page_transition_matrix(pageviews, sessions, exclude_sessions)
-    views = pageviews.join(exclude_sessions.select(SID), SID, "left_anti")
-    landings = views.groupBy(SID).agg(F.coalesce(F.min_by(URL, PVID), F.lit(NULL_PAGE)).alias("page"))
-    total_landings = landings.agg(F.count(SID)).scalar()
-    start = landings.groupBy("page").agg((F.count(SID) / total_landings).alias("share")).checkpoint(eager=True)
-
-    edges = matrix.select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("probability").alias("p"))
-    restart = start.select(F.lit(EXIT).alias("src"), F.col("page").alias("dst"), F.col("share").alias("p"))
-    power = edges.unionByName(restart).checkpoint(eager=True)
-
-    def apply(vector: DataFrame, m: DataFrame) -> DataFrame:
-        return (
-            vector.join(m, vector["page"] == m["src"])
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.sum(F.col("share") * F.col("p")).alias("share"))
-        )
-
-    state = apply(start, power).checkpoint(eager=True)
-    for _ in range(max_doublings):
-        a, b = power.alias("a"), power.alias("b")
-        power = (
-            a.join(b, F.col("a.dst") == F.col("b.src"))
-            .groupBy(F.col("a.src").alias("src"), F.col("b.dst").alias("dst"))
-            .agg(F.sum(F.col("a.p") * F.col("b.p")).alias("p"))
-            .checkpoint(eager=True)
-        )
-        nxt = apply(start, power).checkpoint(eager=True)
-        delta = (
-            nxt.join(state.withColumnRenamed("share", "prev"), "page", "full")
-            .agg(F.max(F.abs(F.coalesce("share", F.lit(0.0)) - F.coalesce("prev", F.lit(0.0)))))
-            .first()[0]
-        )
-        state = nxt
-        if delta is not None and delta <= tolerance:
-            break
-    return state
+    # One row per session holds its views by page, so long sessions fold before they are joined.
+    per_session = pageviews.groupBy(SID, F.coalesce(URL, F.lit(NULL_PAGE)).alias("page")).agg(F.count_distinct(PVID).alias("views"))
+    kept = per_session.join(exclude_sessions.select(F.col(SID).alias("_crawler")), F.col(SID) == F.col("_crawler"), "left")
+    kept = kept.filter("_crawler IS NULL")
+    pages = kept.groupBy("page").agg(F.sum("views").alias("n"))
+    exits = kept.agg(F.count_distinct(SID).alias("n")).select(F.lit(EXIT).alias("page"), "n")
+    states = pages.unionByName(exits)
+    return states.filter("n > 0").select("page", (F.col("n") / states.agg(F.sum("n")).scalar()).alias("share"))

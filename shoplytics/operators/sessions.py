@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exprs import TimeRange, ts
+from shoplytics.functions.sequences import next_in_group
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -141,15 +142,21 @@ def session_landing_page(
     return pv.groupBy(SID).agg(F.min_by(URL, PVID).alias("landing_page"))
 
 
-def pageviews_per_session(pageviews: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Distinct pageview ids per session over the whole table -> sid, pageviews.
+def pageview_chunk(col: str = PVID) -> Column:
+    """Splits a session's views into ranges of about a million ids, so a crawler's views spread over tasks."""
+    return F.shiftright(F.col(col), 20)
 
-    `only`, a frame with a session id column, limits the work to its sessions.
-    Counting distinct ids first shuffles on (session, view id), which spreads a
-    hot session's views over all tasks before the per-session sum.
+
+def session_bounces(pageviews: DataFrame) -> DataFrame:
+    """One row per session: landing_page, and bounced if it has one pageview id only.
+
+    Lowest and highest id tell, without counting distinct ids. The views of a
+    very long session are folded before the shuffle, so restrict the result to
+    chosen sessions by an inner join, not the pageviews by a semi-join.
     """
-    pv = pageviews if only is None else pageviews.join(only.select(SID).distinct(), SID, "left_semi")
-    return pv.groupBy(SID).agg(F.count_distinct(PVID).alias("pageviews"))
+    return pageviews.groupBy(SID).agg(
+        F.min_by(URL, PVID).alias("landing_page"), (F.min(PVID) == F.max(PVID)).alias("bounced")
+    )
 
 
 def session_pageview_summary(pageviews: DataFrame) -> DataFrame:
@@ -178,15 +185,11 @@ def bounced_sessions(
     The landing page honours the limits; the bounce test always looks at all
     of the session's views.
     """
-    if pageview_range is None and session_range is None:
-        summary = session_pageview_summary(pageviews)
-        out = summary.filter(F.col("pageviews") == 1)
-        return out.select(SID, "landing_page", F.col("pageviews").alias("count_of_page_viewed"))
-    landing = session_landing_page(pageviews, sessions, pageview_range, session_range)
-    counts = pageviews_per_session(pageviews, only=landing).filter(F.col("pageviews") == 1)
-    return landing.join(counts, SID).select(
-        SID, "landing_page", F.col("pageviews").alias("count_of_page_viewed")
-    )
+    bounces = session_bounces(pageviews).filter("bounced")
+    if pageview_range is not None or session_range is not None:
+        landing = session_landing_page(pageviews, sessions, pageview_range, session_range)
+        bounces = bounces.drop("landing_page").join(landing, SID)
+    return bounces.select(SID, "landing_page", F.lit(1).cast("bigint").alias("count_of_page_viewed"))
 
 
 def variant_exposures(
@@ -271,24 +274,17 @@ def next_pageview(anchors: DataFrame, pageviews: DataFrame) -> DataFrame:
 
     -> time_period, website_session_id, min_next_pageview_id, next_pageview_url
 
-    The search covers the session's whole history (any time, any URL). It is
-    an equi-join on the session plus an id inequality, then a per-group
-    minimum: no window over the session's pageviews, so a very long session
-    is split across tasks by adaptive skew handling and folded by partial
-    aggregation.
+    The search covers the session's whole history (any time, any URL). Each view
+    is linked to its successor within ranges of ids, so a very long session is
+    spread over tasks; the anchors then pick their row by session and id.
     """
     first_anchor = anchors.groupBy("time_period", SID).agg(F.min(PVID).alias("anchor_pvid"))
-    later = (
-        pageviews.select(SID, PVID, URL)
-        .join(first_anchor, SID)
-        .filter(F.col(PVID) > F.col("anchor_pvid"))
-        .groupBy("time_period", SID)
-        .agg(
-            F.min(PVID).alias("min_next_pageview_id"),
-            F.min_by(URL, PVID).alias("next_pageview_url"),
-        )
+    views = pageviews.withColumn("_c", pageview_chunk()).groupBy(SID, "_c", PVID).agg(F.min(URL).alias(URL))
+    linked = next_in_group(views, SID, PVID, F.col("_c"), [URL]).select(
+        SID, F.col(PVID).alias("anchor_pvid"), F.col(f"next_{PVID}").alias("min_next_pageview_id"),
+        F.col(f"next_{URL}").alias("next_pageview_url"),
     )
-    return first_anchor.join(later, ["time_period", SID], "left").select(
+    return first_anchor.join(linked, [SID, "anchor_pvid"], "left").select(
         "time_period", SID, "min_next_pageview_id", "next_pageview_url"
     )
 

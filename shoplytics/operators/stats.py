@@ -20,10 +20,9 @@ def normal_two_sided_p(z: pd.Series) -> pd.Series:
 def two_proportion_z(n_c: Column, x_c: Column, n_t: Column, x_t: Column) -> Column:
     """z of rate_t - rate_c with the pooled standard error; null if undefined."""
     n_c, x_c, n_t, x_t = (c.cast("double") for c in (n_c, x_c, n_t, x_t))
-    p = (x_c + x_t) / (n_c + n_t)
-    se = F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / n_c + F.lit(1.0) / n_t))
-    defined = (n_c > 0) & (n_t > 0) & (p > 0) & (p < 1)
-    return F.when(defined, (x_t / n_t - x_c / n_c) / se)
+    p = F.try_divide(x_c + x_t, n_c + n_t)
+    se = F.sqrt(p * (F.lit(1.0) - p) * (F.try_divide(F.lit(1.0), n_c) + F.try_divide(F.lit(1.0), n_t)))
+    return F.when((p > 0) & (p < 1), F.try_divide(F.try_divide(x_t, n_t) - F.try_divide(x_c, n_c), se))
 
 
 def ab_test_significance(

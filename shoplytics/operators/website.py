@@ -21,7 +21,7 @@ from shoplytics.operators.sessions import (
     chosen_sessions,
     session_landing_page,
     session_orders,
-    session_pageview_summary,
+    session_bounces,
     variant_exposures,
 )
 
@@ -51,8 +51,7 @@ def top_entry_pages(
 
 def _session_bounces(sessions: DataFrame, pageviews: DataFrame, session_range: TimeRange) -> DataFrame:
     chosen = sessions.filter(session_range.cond()).select(SID)
-    pv = pageviews.join(chosen, SID, "left_semi")
-    return session_pageview_summary(pv)
+    return session_bounces(pageviews).join(chosen, SID)
 
 
 def session_bounce_detail(
@@ -68,7 +67,7 @@ def session_bounce_detail(
     out = summary.select(
         SID,
         "landing_page",
-        F.when(F.col("pageviews") == 1, F.col(SID)).alias("bounced_session_website_id"),
+        F.when(F.col("bounced"), F.col(SID)).alias("bounced_session_website_id"),
     )
     return out.orderBy(SID)
 
@@ -82,7 +81,7 @@ def bounce_rate_by_landing_page(
     summary = _session_bounces(sessions, pageviews, session_range)
     out = summary.groupBy("landing_page").agg(
         F.count(SID).alias("sessions"),
-        F.count_if(F.col("pageviews") == 1).alias("bounced_session"),
+        F.count_if(F.col("bounced")).alias("bounced_session"),
     )
     return out.select(
         "landing_page", "sessions", "bounced_session", ratio("bounced_session", "sessions").alias("bounce_rate")
@@ -118,16 +117,15 @@ def landing_page_test(
     exposed to every variant it viewed at any time, so it may count in both.
     """
     chosen = chosen_sessions(sessions, session_range, utm_source, utm_campaign).select(SID)
-    pv = pageviews.join(chosen, SID, "left_semi")
-    per_session = pv.groupBy(SID).agg(
-        F.count_distinct(PVID).alias("pageviews"),
+    per_session = pageviews.groupBy(SID).agg(
+        (F.min(PVID) == F.max(PVID)).alias("bounced"),
         # At most len(variants) values per session.
         F.collect_set(F.when(F.col(URL).isin(list(variants)), F.col(URL))).alias("seen"),
     )
-    exposed = per_session.select(SID, "pageviews", F.explode("seen").alias("landing_page"))
+    exposed = per_session.join(chosen, SID).select(SID, "bounced", F.explode("seen").alias("landing_page"))
     out = exposed.groupBy("landing_page").agg(
         F.count(SID).alias("total_session"),
-        F.count_if(F.col("pageviews") == 1).alias("bounced_session"),
+        F.count_if(F.col("bounced")).alias("bounced_session"),
     )
     return out.select(
         "landing_page",
@@ -151,11 +149,10 @@ def landing_page_trend(
     Sunday-start week numbers of the pageview time, without the year.
     """
     chosen = chosen_sessions(sessions, session_range, utm_source, utm_campaign).select(SID)
-    pv = pageviews.join(chosen, SID, "left_semi")
-    counts = pv.groupBy(SID).agg(F.count_distinct(PVID).alias("pageviews"))
+    bounces = session_bounces(pageviews).join(chosen, SID).select(SID, F.col("bounced").alias("one_view"))
     home, lander = variants
     per_week_session = (
-        pv.filter(F.col(URL).isin([home, lander]))
+        pageviews.filter(F.col(URL).isin([home, lander]))
         .groupBy(mysql_week("created_at").alias("wk"), SID)
         .agg(
             F.min(F.to_date("created_at")).alias("first_day"),
@@ -163,10 +160,10 @@ def landing_page_trend(
             F.max((F.col(URL) == lander).cast("int")).alias("saw_lander"),
         )
     )
-    out = per_week_session.join(counts, SID).groupBy("wk").agg(
+    out = per_week_session.join(bounces, SID).groupBy("wk").agg(
         F.min("first_day").alias("week_start"),
         F.count(SID).alias("exposed"),
-        F.count_if(F.col("pageviews") == 1).alias("bounced"),
+        F.count_if("one_view").alias("bounced"),
         F.count_if(F.col("saw_home") == 1).alias("home_sessions"),
         F.count_if(F.col("saw_lander") == 1).alias("lander_sessions"),
     )

@@ -246,7 +246,7 @@ def page_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return paths.page_steady_state(spark, t.pageviews, t.sessions)
+    return paths.page_steady_state(t.pageviews, t.sessions)
 
 
 def utm_tags_from_urls(spark: SparkSession, data_dir: str) -> DataFrame:

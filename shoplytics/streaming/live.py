@@ -29,13 +29,16 @@ MONEY_SUM = DecimalType(22, 2)
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet files under `data_dir` (named `<name>.parquet`) as a stream."""
+#: Session setting: how many files a micro-batch reads at most, so that a backlog is worked off in steps.
+FILES_PER_TRIGGER = "shoplytics.stream.filesPerTrigger"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream; `<name>.parquet` under `data_dir` may be a file or a folder of files."""
     schema, _ = TABLES[name]
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(data_dir)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", spark.conf.get(FILES_PER_TRIGGER, "1000"))
+    # A stream takes a single file only from a pattern.
+    return reader.parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -100,12 +103,20 @@ def order_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _overwrite_each_batch(path: str, rollup: Callable[[DataFrame], DataFrame]):
+    """Write each batch's result beside the last one, so readers never find a half-written table."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rollup(batch).write.mode("overwrite").parquet(path)
+        rollup(batch).write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return write
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    """The result of the last finished batch."""
+    results = spark.read.parquet(path)
+    return results.filter(F.col("batch") == results.agg(F.max("batch")).scalar()).drop("batch")
+
+
 def stream_hourly_sessions_by_source(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Live sessions per hour and source -> window_start, utm_source, sessions.
 
@@ -125,7 +136,7 @@ def stream_hourly_sessions_by_source(spark: SparkSession, data_dir: str, out_dir
     _run(agg.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
-    return spark.read.parquet(f"{root}/result")
+    return _latest(spark, f"{root}/result")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +167,7 @@ def stream_hourly_revenue(spark: SparkSession, data_dir: str, out_dir: str | Non
     _run(agg.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
-    return spark.read.parquet(f"{root}/result")
+    return _latest(spark, f"{root}/result")
 
 
 def stream_landing_bounce(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -185,7 +196,7 @@ def stream_landing_bounce(spark: SparkSession, data_dir: str, out_dir: str | Non
     _run(per_session.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
-    return spark.read.parquet(f"{root}/result")
+    return _latest(spark, f"{root}/result")
 
 
 def stream_daily_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -230,7 +241,7 @@ def stream_daily_conversion(spark: SparkSession, data_dir: str, out_dir: str | N
     _run(per_session.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
-    return spark.read.parquet(f"{root}/result")
+    return _latest(spark, f"{root}/result")
 
 
 def stream_refund_watch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -259,4 +270,4 @@ def stream_refund_watch(spark: SparkSession, data_dir: str, out_dir: str | None
     _run(per_item.writeStream.outputMode("complete").option("checkpointLocation", ck).foreachBatch(
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
-    return spark.read.parquet(f"{root}/result")
+    return _latest(spark, f"{root}/result")

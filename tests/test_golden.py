@@ -14,7 +14,7 @@ from decimal import Decimal
 import pytest
 
 from shoplytics.functions.exprs import TimeRange
-from shoplytics.operators import channels, products, traffic, website
+from shoplytics.operators import approx, channels, models, products, sessions, stats, traffic, website
 from shoplytics.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, REFUNDS_SCHEMA, SESSIONS_SCHEMA
 
 G, B, X = "https://www.gsearch.example", "https://www.bsearch.example", "https://partner.example"
@@ -146,3 +146,98 @@ def test_hour_weekday_pattern_rounds_half_up(shop):
     nine = got[9]
     assert (nine.monday, nine.sunday) == (1, 2)
     assert nine.tuesday is None
+
+
+def facts(df):
+    """Rows as a set, for results with nulls."""
+    return {tuple(r) for r in df.collect()}
+
+
+D = dt.date
+
+
+def test_traffic_sources_keep_null_as_a_source_of_its_own(shop):
+    assert facts(traffic.top_traffic_sources(shop["s"], ALL)) == {
+        ("gsearch", "nonbrand", G, 3), ("bsearch", "nonbrand", B, 1), ("gsearch", "brand", G, 1),
+        (None, None, G, 1), (None, None, None, 1), ("partner", "promo", X, 1),
+    }
+
+
+def test_weeks_start_on_sunday_and_break_at_new_year(shop):
+    assert facts(traffic.weekly_sessions(shop["s"], ALL)) == {(D(2012, 12, 30), 2), (D(2013, 1, 1), 1)}
+    assert facts(traffic.weekly_sessions_by_device(shop["s"], ALL)) == {(D(2012, 12, 30), 1, 1), (D(2013, 1, 1), 1, 0)}
+
+
+def test_weekly_search_channels(shop):
+    assert facts(channels.weekly_channel_sessions(shop["s"], ALL)) == {(D(2012, 12, 30), 2, 2, 0), (D(2013, 1, 1), 2, 1, 1)}
+
+
+def test_mobile_share_of_search_channels(shop):
+    assert facts(channels.channel_mobile_share(shop["s"], ALL)) == {("gsearch", 3, 1, 33.33), ("bsearch", 1, 0, 0.0)}
+
+
+def test_channel_groups(shop):
+    got = {r.website_session_id: r.channel_group for r in sessions.classify_channel(shop["s"]).collect()}
+    assert len({got[i] for i in (1, 2, 3, 4)}) == 1
+    assert len({got[i] for i in (1, 5, 6, 7, 8)}) == 5
+    assert got[8] is None
+
+
+def test_pages_count_each_session_once(shop):
+    assert facts(website.top_pages(shop["pv"], ALL)) == {
+        ("/home", 6), ("/products", 3), ("/cart", 3), ("/lander-1", 2), ("/billing-2", 2),
+        ("/the-woolly-walrus", 1), ("/billing", 1), ("/the-cuddle-fox", 1),
+    }
+
+
+def test_first_view_of_a_page(shop):
+    assert facts(website.page_first_seen(shop["pv"])) == {(T("2012-12-31 09:30"), 6)}
+    assert facts(website.page_first_seen(shop["pv"], "/nowhere")) == {(None, None)}
+
+
+def test_exposures_to_both_variants(shop):
+    got = facts(sessions.variant_exposures(shop["s"], shop["pv"], ALL))
+    assert got == {(1, "/home", 1), (2, "/lander-1", 6), (3, "/lander-1", 7), (3, "/home", 8)}
+
+
+def test_sessions_per_hour(shop):
+    assert facts(sessions.hourly_session_counts(shop["s"], None)) == {
+        (D(2012, 12, 30), 6, 9, 1), (D(2012, 12, 31), 0, 9, 1), (D(2013, 1, 1), 1, 10, 1), (D(2013, 1, 5), 5, 23, 1),
+        (D(2013, 1, 6), 6, 0, 1), (D(2013, 1, 6), 6, 9, 2), (D(2013, 1, 7), 0, 12, 1),
+    }
+
+
+def test_daily_page_sessions_are_exact_for_large_groups(spark):
+    # 600 sessions see one page on one day, each view logged twice.
+    views = spark.range(1200).selectExpr(
+        "id AS website_pageview_id", "timestamp_ntz'2013-01-01 12:00:00' AS created_at",
+        "id % 600 AS website_session_id", "'/home' AS pageview_url",
+    )
+    assert facts(approx.approx_daily_page_sessions(views)) == {(D(2013, 1, 1), "/home", 600)}
+
+
+@pytest.mark.parametrize(("home", "lander", "z"), [
+    # 40 of 100 against 50 of 100: 0.1 / sqrt(0.45 * 0.55 * 0.02)
+    ((100, 40), (100, 50), 1.421338), ((0, 0), (100, 50), None), ((0, 0), (0, 0), None),
+    ((10, 0), (10, 0), None), ((10, 10), (10, 10), None),
+])
+def test_significance_is_null_where_it_is_undefined(spark, home, lander, z):
+    test = spark.createDataFrame(
+        [("/home", *home), ("/lander-1", *lander)], "landing_page string, total_session bigint, bounced_session bigint"
+    )
+    row = stats.ab_test_significance(test).first()
+    if z is None:
+        assert (row.z, row.p_value) == (None, None)
+    else:
+        assert row.z == pytest.approx(z, abs=1e-5)
+        assert row.p_value == pytest.approx(0.155219, abs=1e-4)
+
+
+def test_conversion_probability_of_a_slow_chain(spark):
+    # From a, 1 journey in 1,000 orders, 1 in 1,000 ends, the others go on: one half orders in the end.
+    edges = spark.createDataFrame(
+        [(models.START, "a", 1.0), ("a", "a", 0.998), ("a", models.CONVERSION, 0.001), ("a", models.NULL_STATE, 0.001)],
+        "src string, dst string, p double",
+    )
+    assert models._conversion_probability(edges, None) == pytest.approx(0.5, abs=1e-9)
+    assert models._conversion_probability(edges, "a") == 0.0
