@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import exact, fingerprints, lines, mixing, near_duplicates, packing, toxicity, warc
+from shoplytics.llm import exact, fingerprints, lines, mixing, near_duplicates, packing, substrings, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -60,3 +60,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that repeat an earlier one; see `lines.repeated_lines`."""
     return lines.repeated_lines(read(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without passages of earlier ones; see `substrings.without_repeats`."""
+    return substrings.without_repeats(read(spark, data_dir, "documents")).drop("kept")
