@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shoplytics.llm import words
 from shoplytics.llm.tables import row_id, save, text_or_empty
 
-LENGTH, GRAM, SHALLOW = 50, 16, 24
+LENGTH, GRAM, SHALLOW = 50, 20, 24
 BACK = pow(words.BASE, -1, 1 << 64)
 #: Fragments sorted together, if no anchor alone has more.
 AT_ONCE = 50_000
