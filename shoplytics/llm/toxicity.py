@@ -37,6 +37,8 @@ SIGNS = re.escape("".join(LOOKS_LIKE))
 DISGUISED = re.compile(rf"[{SIGNS}]+[^\W\d_]|[^\W\d_][{SIGNS}*._-]+[^\W\d_]|([^\W\d_])\1\1")
 #: At least four single characters with the same kind of gap.
 SPACED = re.compile(rf"(?<!\S)(?:[\w{SIGNS}][ .*_-]){{3,}}[\w{SIGNS}](?![\w])")
+#: Punctuation around words; an exclamation mark only ends them.
+AROUND = ".,;:?\"'`()[]{}<>%&#*_-“”«»„"
 #: Longer strings are keys and addresses, not words.
 LONGEST_WORD = 30
 BEGINNINGS = range(4, 9)
@@ -95,7 +97,7 @@ def restore(word: str, model: np.ndarray) -> str:
 
 def restored_words(token: str, model: np.ndarray) -> str:
     """A token in lower case without punctuation around it, and without its disguise if it has one."""
-    word = token.lower().strip(".,;:?\"'`()[]{}<>%&#*_-“”«»„")
+    word = token.lower().strip(AROUND).rstrip("!" + AROUND)
     if len(word) <= LONGEST_WORD and DISGUISED.search(word):
         return restore(word, model)
     return word.strip("!$@+|")
