@@ -125,7 +125,9 @@ def records_in(path: str, start: int, end: int) -> Iterator[tuple]:
 def read_archives(files: DataFrame, split_bytes: int = 8 << 20) -> DataFrame:
     """All records of archives (path, bytes), read in ranges of `split_bytes`; see RECORDS."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long")))
-    ranges = files.select("path", starts.alias("start"), "bytes").repartition(F.col("path"), F.col("start"))
+    ranges = files.select("path", starts.alias("start"), "bytes")
+    # With a number, the planner leaves the partitions alone; it would merge them, as paths are few bytes.
+    ranges = ranges.repartition(max(1, ranges.count()))
     names = [c.split()[0] for c in RECORDS.split(", ")]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
