@@ -8,6 +8,9 @@ an equal key are compared word by word, and the earliest stays.
 Of two such lines, either the first or the second half is the same in both. So
 only lines that share a half with a different line emit their keys, which spares
 the rest of the corpus without losing a pair.
+
+All keys are read off running sums over the word hashes of a run of texts, so no
+Python code runs per line until lines are compared.
 """
 
 from __future__ import annotations
@@ -28,82 +31,133 @@ LEAST_WORDS = 5
 NEAR_WORDS = 10
 STEP = words.BASE
 BACK = pow(STEP, -1, 1 << 64)
+#: What a key stands for: a line with one word replaced, one word left out, or a whole line.
+REPLACED, SHORTER, WHOLE = range(3)
+SPACED = bytes(int(b) or 32 for b in words.WORD_BYTE)
 
 
-def sums_of(line: np.ndarray) -> np.ndarray:
-    """Running polynomial sums over a line's word hashes."""
-    return np.concatenate([np.zeros(1, dtype="u8"), np.cumsum(line * words.powers(STEP, len(line))[: len(line)], dtype="u8")])
+class WordRuns:
+    """Hashes of runs of words, wherever in a block they begin."""
 
+    def __init__(self, hashes: np.ndarray) -> None:
+        self.sums = np.concatenate([np.zeros(1, dtype="u8"), np.cumsum(hashes * words.powers(STEP, len(hashes))[: len(hashes)], dtype="u8")])
+        self.back = words.powers(BACK, len(hashes) + 1)
 
-def halves(line: np.ndarray) -> np.ndarray:
-    """Keys of the line's beginning and end; lines whose lengths differ by one word share a length of half."""
-    sums, n = sums_of(line), len(line)
-    size = np.array([n // 2, (n - 1) // 2])
-    ends = (sums[n] - sums[n - size]) * words.powers(BACK, n + 1)[n - size]
-    return words.mix(np.concatenate([sums[size] + size.astype("u8"), ends - size.astype("u8")]))
+    def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return (self.sums[end] - self.sums[first]) * self.back[first]
 
+    def digests(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return words.mix(self.between(first, end) + (end - first).astype("u8")).view("i8")
 
-def without_one(line: np.ndarray) -> np.ndarray:
-    """Keys under which lines within one word of each other meet.
+    def halves(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
+        """Keys of each line's beginning and end; lines whose lengths differ by one word share a length of half."""
+        n = end - first
+        keys = [k for half in (n // 2, np.maximum(n - 1, 0) // 2) for k in (
+            self.between(first, first + half) + half.astype("u8"), self.between(end - half, end) - half.astype("u8")
+        )]
+        given = np.stack([n >= NEAR_WORDS] * 2 + [(n >= NEAR_WORDS) & (n % 2 == 0)] * 2, axis=1)
+        offsets = np.concatenate([[0], np.cumsum(given.sum(axis=1))]).astype("i4")
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(words.mix(np.stack(keys, axis=1)[given]).view("i8")))
 
-    A replaced word leaves the same rest at the same place. A word put in leaves
-    the whole of the shorter line.
-    """
-    sums, n = sums_of(line), len(line)
-    rest = sums[:-1] + (sums[n] - sums[1:]) * np.uint64(BACK)
-    return words.mix(np.concatenate([rest + np.arange(1, n + 1, dtype="u8"), rest, sums[n:]]))
+    def without_one(self, first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Line, key and kind of each key under which lines within one word of each other meet.
+
+        A replaced word leaves the same rest at the same place. A word put in
+        leaves the whole of the shorter line.
+        """
+        n = end - first
+        line = np.repeat(np.arange(len(n)), n)
+        place = np.arange(len(line)) - np.repeat(np.cumsum(n) - n, n)
+        a, b = first[line], end[line]
+        rest = self.between(a, a + place) + (self.sums[b] - self.sums[a + place + 1]) * self.back[a + 1]
+        keys = words.mix(np.concatenate([rest + place.astype("u8") + np.uint64(1), rest, self.between(first, end)]))
+        return np.concatenate([line, line, np.arange(len(n))]), keys.view("i8"), np.repeat([REPLACED, SHORTER, WHOLE], [len(line), len(line), len(n)])
 
 
-def keyed(lines: DataFrame, keys_of) -> DataFrame:
-    """(digest, key) for each key of each line (digest, line) of at least NEAR_WORDS words."""
+def lines_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and place of each line of a block of texts, and the lines' offsets (one more than lines)."""
+    breaks = np.flatnonzero(data == ord("\n")) + 1
+    counts = np.diff(np.searchsorted(breaks, ends, side="right")) + 1
+    text = np.repeat(np.arange(len(counts)), counts)
+    return text, np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts), np.sort(np.concatenate([ends, breaks]))
+
+
+def line_places(texts: DataFrame) -> DataFrame:
+    """Every line: id, place, digest of its words (null if too short) and halves (keys; none if shorter than NEAR_WORDS)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, ends in words.blocks(batch["line"]):
-                hashes, at = words.hash_words(data, ends)
-                rows = [i for i in range(len(at) - 1) if at[i + 1] - at[i] >= NEAR_WORDS]
-                keys = [keys_of(hashes[at[i] : at[i + 1]]) for i in rows]
-                if rows:
-                    lines_of = np.repeat(np.array(rows) + first, [len(k) for k in keys])
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["digest"].take(pa.array(lines_of)), pa.array(np.concatenate(keys).view("i8"))], ["digest", "key"]
-                    )
+            for first, data, ends in words.blocks(batch["text"]):
+                text, place, offsets = lines_of(data, ends)
+                hashes, at = words.hash_words(data, offsets)
+                runs = WordRuns(hashes)
+                digest = pa.array(runs.digests(at[:-1], at[1:]), mask=np.diff(at) < LEAST_WORDS)
+                columns = [batch["id"].take(pa.array(text + first)), pa.array(place.astype("i4")), digest, runs.halves(at[:-1], at[1:])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "place", "digest", "halves"])
+
+    return texts.mapInArrow(emit, "id long, place int, digest long, halves array<long>")
+
 
-    return lines.select("digest", "line").mapInArrow(emit, "digest long, key long")
+def long_lines(texts: DataFrame) -> DataFrame:
+    """(first: id and place, digest, line) for each line of at least NEAR_WORDS words."""
 
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, ends in words.blocks(batch["text"]):
+                text, place, offsets = lines_of(data, ends)
+                hashes, at = words.hash_words(data, offsets)
+                kept = np.flatnonzero(np.diff(at) >= NEAR_WORDS)
+                lines = pa.StringArray.from_buffers(len(text), pa.py_buffer(offsets.astype("i4")), pa.py_buffer(data))
+                where = pa.StructArray.from_arrays([batch["id"].take(pa.array(text[kept] + first)), pa.array(place[kept].astype("i4"))], ["id", "place"])
+                digest = pa.array(WordRuns(hashes).digests(at[kept], at[kept + 1]))
+                yield pa.RecordBatch.from_arrays([where, digest, lines.take(pa.array(kept))], ["first", "digest", "line"])
 
-def words_of(line: str) -> list[str]:
-    """The words that `words.hash_words` sees."""
-    kept = "".join(c if ord(c) > 127 or c.isalnum() else " " for c in line)
-    return "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in kept).split(" ")
+    return texts.mapInArrow(emit, "first struct<id:long,place:int>, digest long, line string")
+
+
+def deletion_keys(lines: DataFrame) -> DataFrame:
+    """(first, digest, key, kind) for each key of each line."""
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, ends in words.blocks(batch["line"]):
+                hashes, at = words.hash_words(data, ends)
+                line, key, kind = WordRuns(hashes).without_one(at[:-1], at[1:])
+                rows = pa.array(line + first)
+                columns = [batch["first"].take(rows), batch["digest"].take(rows), pa.array(key), pa.array(kind.astype("i4"))]
+                yield pa.RecordBatch.from_arrays(columns, ["first", "digest", "key", "kind"])
+
+    return lines.select("first", "digest", "line").mapInArrow(emit, "first struct<id:long,place:int>, digest long, key long, kind int")
 
 
 def within_one_word(a: str, b: str) -> bool:
     """Whether two lines are equal but for one word put in, left out or replaced."""
-    x, y = ([w for w in words_of(line) if w] for line in (a, b))
+    x, y = (line.encode().translate(SPACED).split() for line in (a, b))
     same = next((i for i, (v, w) in enumerate(zip(x, y, strict=False)) if v != w), min(len(x), len(y)))
     return x[same + 1 :] == y[same + 1 :] or x[same:] == y[same + 1 :] or x[same + 1 :] == y[same:]
 
 
-def earlier_neighbours(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+def earlier_neighbours(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """(digest) of lines within one word of a line that occurs earlier in the corpus.
 
-    `lines` has every line (digest, line), `firsts` where each text of a line occurs first.
+    `firsts` has where each distinct line occurs first, and its halves.
     """
-    half_keys = save(keyed(lines, halves).distinct(), "line-halves")
-    common = half_keys.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").select("key")
-    candidates = half_keys.join(common, "key", "left_semi").select("digest").distinct()
-    texts = save(
-        lines.join(candidates, "digest", "left_semi").groupBy("digest").agg(F.min("line").alias("line")).join(firsts, "digest"),
-        "candidate-lines",
+    halves = firsts.select("digest", F.explode("halves").alias("key"))
+    common = halves.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").select("key")
+    candidates = save(halves.join(save(common, "shared-halves"), "key", "left_semi").select("digest").distinct(), "candidates")
+    wanted = save(firsts.join(candidates, "digest", "left_semi").select("first", "digest"), "wanted-lines")
+    lines = save(long_lines(texts).join(wanted, ["first", "digest"], "left_semi"), "candidate-lines")
+    keys = save(deletion_keys(lines), "line-keys")
+    # Each line meets one other a key, so a line with thousands of variants costs as many comparisons, not their square.
+    leaders = keys.groupBy("key").agg(
+        F.min(F.when(F.col("kind") == WHOLE, F.col("first"))).alias("whole"),
+        F.min(F.when(F.col("kind") != WHOLE, F.col("first"))).alias("changed"),
+        F.count("*").alias("n"),
     )
-    keys = save(keyed(texts, without_one).join(texts.select("digest", "first"), "digest"), "line-keys")
-    # One leader a key, so a line with thousands of variants costs as many comparisons, not their square.
-    leaders = save(
-        keys.groupBy("key").agg(F.min("first").alias("earliest"), F.count("*").alias("n")).filter("n > 1").drop("n"), "line-leaders"
-    )
-    pairs = keys.join(leaders, "key").filter("earliest < first").select("digest", "earliest").distinct()
-    earlier = texts.select(F.col("first").alias("earliest"), F.col("line").alias("earlier_line"))
+    leaders = save(leaders.filter("n > 1").drop("n"), "line-leaders")
+    earliest = F.when(F.col("kind") == SHORTER, F.col("whole")).otherwise(F.col("changed"))
+    pairs = keys.join(leaders, "key").withColumn("earliest", earliest).filter("earliest < first").select("digest", "earliest").distinct()
+    earlier = lines.select(F.col("first").alias("earliest"), F.col("line").alias("earlier_line"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,7 +165,7 @@ def earlier_neighbours(lines: DataFrame, firsts: DataFrame) -> DataFrame:
             yield batch.select(["digest"]).filter(pa.array(close, pa.bool_()))
 
     return (
-        pairs.join(texts.select("digest", "line"), "digest").join(earlier, "earliest")
+        save(pairs, "line-pairs").join(lines.select("digest", "line"), "digest").join(earlier, "earliest")
         .select("digest", "line", "earlier_line").mapInArrow(verify, "digest long").distinct()
     )
 
@@ -120,26 +174,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """Which lines of each document repeat an earlier line of the corpus.
 
     Lines are ordered by doc_id and place. A line goes if an earlier one has the
-    same words, or, from NEAR_WORDS words on, all but one. Returns one row per
-    document: doc_id, n_lines and removed_lines (places from 0, in order). Lines
-    of fewer than LEAST_WORDS words always stay. Null texts have one empty line.
-    Rows without doc_id get a negative id from their text, so they come first;
-    rows that repeat a doc_id count as one document. Other columns are ignored;
-    an empty table gives an empty result.
+    same words, or, from NEAR_WORDS words on, all but one. Words are those of
+    `words.hash_words`. Returns one row per document: doc_id, n_lines and
+    removed_lines (places from 0, in order). Lines of fewer than LEAST_WORDS
+    words always stay. Null texts have one empty line. Rows without doc_id get a
+    negative id from their text, so they come first; rows that repeat a doc_id
+    count as one document. Other columns are ignored; an empty table gives an
+    empty result.
     """
     text = text_or_empty(F.col("text"))
-    split = docs.select(row_id(F.col("doc_id"), text).alias("id"), F.posexplode(F.split(text, "\n")).alias("place", "line"))
-    plain = F.trim(F.regexp_replace(F.lower("line"), r"[^\p{L}\p{M}\p{N}]+", " "))
-    lines = split.withColumn("plain", plain).withColumn("long_enough", F.regexp_count("plain", F.lit(" ")) >= LEAST_WORDS - 1)
-    lines = lines.select("id", "place", F.col("plain").alias("line"), F.when(F.col("long_enough"), F.xxhash64("plain")).alias("digest"))
-    places = save(lines.select("id", "place", "digest"), "line-places")
-    firsts = save(
-        places.dropna().groupBy("digest").agg(F.min(F.struct("id", "place")).alias("first")), "first-lines"
-    )
-    near = save(earlier_neighbours(lines.filter("digest IS NOT NULL").select("digest", "line"), firsts), "near-lines")
-    decided = save(firsts.join(near.withColumn("near", F.lit(True)), "digest", "left"), "decided-lines")
-    goes = F.coalesce(F.col("near") | (F.struct("id", "place") > F.col("first")), F.lit(False))
-    gone = places.join(decided, "digest").filter(goes).groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
+    texts = docs.select(row_id(F.col("doc_id"), text).alias("id"), text.alias("text"))
+    places = save(line_places(texts), "line-places")
+    first = F.min(F.struct("id", "place", "halves"))
+    firsts = places.filter("digest IS NOT NULL").groupBy("digest").agg(first.alias("f"), F.count("*").alias("n"))
+    firsts = save(firsts.select("digest", F.struct("f.id", "f.place").alias("first"), "f.halves", "n"), "first-lines")
+    near = save(earlier_neighbours(texts, firsts).withColumn("near", F.lit(True)), "near-lines")
+    repeated = save(firsts.drop("halves").join(near, "digest", "left").filter("near OR n > 1").drop("n"), "repeated-lines")
+    goes = F.coalesce(F.col("near"), F.struct("id", "place") > F.col("first"))
+    gone = places.drop("halves").join(repeated, "digest").filter(goes).groupBy("id").agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
     counted = places.groupBy("id").agg((F.max("place") + 1).alias("n_lines"))
     return counted.join(gone, "id", "left").select(
         F.col("id").alias("doc_id"), "n_lines", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")

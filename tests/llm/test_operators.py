@@ -209,6 +209,36 @@ def test_repeated_lines(spark, odd, none):
     got = {r.doc_id: r.removed_lines for r in lines.repeated_lines(docs).collect()}
     assert got == {1: [], 2: [1], 3: [0], 4: [0], 5: [0], 6: []}
     assert lines.repeated_lines(odd).count() == len({i for i, _ in TEXTS})
+
+
+def test_near_lines_equal_brute_force(spark):
+    # Two word variants a line, so lines are equal, one edit apart, or one word moved.
+    base = [prose(n).split() for n in (10, 11, 14)]
+    texts = []
+    for _ in range(60):
+        rows = []
+        for _ in range(RANDOM.randint(0, 4)):
+            row = list(RANDOM.choice(base))
+            for _ in range(RANDOM.randint(0, 2)):
+                k = RANDOM.randrange(len(row))
+                row[k : k + RANDOM.randint(0, 1)] = RANDOM.choice([[], ["new"], ["other"]])
+            rows.append(" ".join(row))
+        texts.append("\n".join(rows))
+    earlier, want = [], {}
+    for i, text in enumerate(texts):
+        want[i] = []
+        for place, line in enumerate(text.split("\n")):
+            row = line.split()
+            if len(row) >= lines.LEAST_WORDS:
+                near = lambda o: min(len(row), len(o)) >= lines.NEAR_WORDS and lines.within_one_word(line, " ".join(o))
+                if any(row == o or near(o) for o in earlier):
+                    want[i].append(place)
+                earlier.append(row)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.removed_lines for r in lines.repeated_lines(docs).collect()} == want
+
+
+def test_repeated_lines_of_an_empty_table(none):
     assert lines.repeated_lines(none).count() == 0
 
 
