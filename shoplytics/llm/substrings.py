@@ -4,7 +4,8 @@ Every string of LENGTH bytes belongs to its anchor: the run of GRAM bytes in it
 with the lowest hash. Equal strings have equal anchors, so strings only need to
 be compared with others of the same anchor, and neighbouring strings with the
 same anchor travel as one fragment. Anchors found in a single document are
-dropped before any text is moved.
+dropped before any text is moved. So are exact copies of whole texts: nothing of
+them stays, and what they share with others, their first copy shares too.
 
 Within a task, the suffixes of all fragments are sorted the deep-shallow way:
 multikey quicksort, eight bytes to a key, down to SHALLOW bytes, then a blind
@@ -49,6 +50,13 @@ def fragments(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return grams[anchor[first]].view("i8"), first, np.append(first[1:], len(anchor)) + LENGTH - 1
 
 
+def copied_texts(docs: DataFrame) -> DataFrame:
+    """(id, digest, end: length in bytes) of texts that a document with a smaller id has too."""
+    texts = save(docs.select("id", "digest", F.octet_length("text").cast("long").alias("end")), "text-digests")
+    firsts = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
+    return save(texts.join(save(firsts, "first-texts"), "digest").filter("id > first").select("id", "digest", "end"), "copied-texts")
+
+
 def anchors_of(docs: DataFrame) -> DataFrame:
     """(id, anchor) for each distinct anchor of each text."""
 
@@ -60,18 +68,18 @@ def anchors_of(docs: DataFrame) -> DataFrame:
                 ids = np.repeat(part["id"].to_numpy(), [len(f) for f in found])
                 yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(np.concatenate(found))], ["id", "anchor"])
 
-    return docs.mapInArrow(emit, "id long, anchor long")
+    return docs.select("id", "text").mapInArrow(emit, "id long, anchor long")
 
 
 FRAGMENT = "anchor long, id long, start long, bytes binary"
 
 
-def shared_fragments(docs: DataFrame) -> DataFrame:
-    """Fragments of texts whose anchor also occurs in another document."""
+def shared_fragments(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """Fragments of texts whose anchor also occurs in another document, copies left out."""
     by_anchor = Window.partitionBy("anchor").orderBy("id")
     elsewhere = F.lag("id").over(by_anchor).isNotNull() | F.lead("id").over(by_anchor).isNotNull()
     shared = save(
-        anchors_of(docs).withColumn("shared", elsewhere).filter("shared").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
+        anchors_of(docs.join(copies, ["id", "digest"], "left_anti")).withColumn("shared", elsewhere).filter("shared").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
         "shared-anchors",
     )
 
@@ -87,7 +95,7 @@ def shared_fragments(docs: DataFrame) -> DataFrame:
                     [pa.array(anchor[kept]), pa.array(ids), pa.array(first[kept]), pa.array(parts, pa.binary())], ["anchor", "id", "start", "bytes"]
                 )
 
-    return docs.join(shared, "id").mapInArrow(emit, FRAGMENT)
+    return docs.select("id", "text").join(shared, "id").mapInArrow(emit, FRAGMENT)
 
 
 class BlindTrie:
@@ -180,7 +188,7 @@ def repeated_ranges(ids: np.ndarray, starts: np.ndarray, texts: list[bytes]) ->
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """(id, start, end) of passages to remove, in bytes; they may overlap."""
+    """(id, start, end) of passages to remove from texts (id, digest, text), in bytes; they may overlap."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -201,8 +209,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         if sum(map(len, held)):
             yield results(pa.Table.from_batches(held))
 
-    fragment_rows = shared_fragments(docs).repartition("anchor").sortWithinPartitions("anchor")
-    return fragment_rows.mapInArrow(sort, "id long, start long, end long")
+    copies = copied_texts(docs)
+    fragment_rows = shared_fragments(docs, copies).repartition("anchor").sortWithinPartitions("anchor")
+    whole_texts = copies.filter(F.col("end") >= LENGTH).select("id", F.lit(0).cast("long").alias("start"), "end")
+    return fragment_rows.mapInArrow(sort, "id long, start long, end long").unionByName(whole_texts)
 
 
 KEPT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
@@ -220,9 +230,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     count as one document, each losing what either repeats. Other columns are
     ignored; an empty table gives an empty result.
     """
-    texts = docs.select("doc_id", row_id(F.col("doc_id"), F.col("text")).alias("id"), text_or_empty(F.col("text")).alias("text"))
+    text = text_or_empty(F.col("text"))
+    texts = docs.select("doc_id", row_id(F.col("doc_id"), text).alias("id"), F.md5(text.cast("binary")).alias("digest"), text.alias("text"))
     spans = save(
-        repeated_passages(texts.select("id", "text")).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")),
+        repeated_passages(texts.drop("doc_id")).groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")),
         "repeated-passages",
     )
 
