@@ -4,8 +4,8 @@ Every string of LENGTH bytes belongs to its anchor: the run of GRAM bytes in it
 with the lowest hash. Equal strings have equal anchors, so strings only need to
 be compared with others of the same anchor, and neighbouring strings with the
 same anchor travel as one fragment. Anchors found in a single document are
-dropped before any text is moved. So are exact copies of whole texts: nothing of
-them stays, and what they share with others, their first copy shares too.
+dropped before any text is moved. So are those of exact copies of whole texts:
+nothing of a copy stays, and what it shares with others, the first one shares too.
 
 Within a task, the suffixes of all fragments are sorted the deep-shallow way:
 multikey quicksort, eight bytes to a key, down to SHALLOW bytes, then a blind
@@ -47,14 +47,18 @@ def fragments(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     low = np.minimum(low[: n - LENGTH + 1], low[width - reach :][: n - LENGTH + 1])
     anchor = (low & np.uint64(0xFFFFFFFF)).astype("i8")
     first = np.flatnonzero(np.diff(anchor, prepend=-1))
-    return grams[anchor[first]].view("i8"), first, np.append(first[1:], len(anchor)) + LENGTH - 1
+    # 48 bits keep shuffled rows short; anchors that are equal by chance cost a comparison, no more.
+    return (grams[anchor[first]] >> np.uint64(16)).view("i8"), first, np.append(first[1:], len(anchor)) + LENGTH - 1
 
 
 def copied_texts(docs: DataFrame) -> DataFrame:
-    """(id, digest, end: length in bytes) of texts that a document with a smaller id has too."""
+    """(id, end: length in bytes) of texts that a document with a smaller id has too."""
     texts = save(docs.select("id", "digest", F.octet_length("text").cast("long").alias("end")), "text-digests")
     firsts = texts.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
-    return save(texts.join(save(firsts, "first-texts"), "digest").filter("id > first").select("id", "digest", "end"), "copied-texts")
+    copies = texts.join(save(firsts, "first-texts"), "digest").filter("id > first").select("id", "end")
+    # An id with several texts is searched like any other.
+    one_text = texts.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a = b")
+    return save(copies.join(one_text, "id", "left_semi"), "copied-texts")
 
 
 def anchors_of(docs: DataFrame) -> DataFrame:
@@ -79,9 +83,11 @@ def shared_fragments(docs: DataFrame, copies: DataFrame) -> DataFrame:
     by_anchor = Window.partitionBy("anchor").orderBy("id")
     elsewhere = F.lag("id").over(by_anchor).isNotNull() | F.lead("id").over(by_anchor).isNotNull()
     shared = save(
-        anchors_of(docs.join(copies, ["id", "digest"], "left_anti")).withColumn("shared", elsewhere).filter("shared").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
+        anchors_of(docs).withColumn("shared", elsewhere).filter("shared").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
         "shared-anchors",
     )
+    # Copies are left out here, not from `docs`, as that would shuffle all texts once more.
+    shared = shared.join(copies.select("id"), "id", "left_anti")
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
