@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, HashingTF, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from shoplytics.functions.exprs import ts, week_start_monday
 from shoplytics.functions.sequences import next_in_group
 from shoplytics.operators.quality import normalise_url
 from shoplytics.operators.sessions import SEARCH_REFERERS, SID, channel_group, session_landing_page, session_orders
+from shoplytics.operators.visitors import normalised_phrase
 
 NO_GROUP = "(none)"
+#: Features that pages, devices and times are hashed to, and as many for search words.
+HASHED = 4096
 
 
 def _logistic(categorical: Sequence[str], numeric: Sequence[str], label: str = "label") -> Pipeline:
@@ -35,46 +38,49 @@ def _logistic(categorical: Sequence[str], numeric: Sequence[str], label: str = "
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
-def session_features(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
-    """Features known when a session starts: channel, device, landing page, time, repeat status."""
-    landing = session_landing_page(pageviews)
-    s = sessions.select(
-        SID,
-        "created_at",
-        "device_type",
-        "is_repeat_session",
-        F.coalesce(channel_group(SEARCH_REFERERS), F.lit(NO_GROUP)).alias("channel"),
-    )
-    out = s.join(landing, SID, "left")
+def session_features(sessions: DataFrame, arrivals: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Features known when a session starts: channel, device, landing page, search words, load time, time, repeat status."""
+    s = sessions.select(SID, "created_at", "device_type", "is_repeat_session", channel_group(SEARCH_REFERERS).alias("channel"))
+    out = s.join(session_landing_page(pageviews), SID, "left").join(arrivals, SID, "left")
+    named = {
+        "device": F.col("device_type"),
+        "channel": F.col("channel"),
+        "landing": normalise_url(F.col("landing_page")),
+        # Half octaves, so that times far out of range share a few steps of their own.
+        "load": F.round(2 * F.log2(F.greatest("load_ms", F.lit(1)))).cast("int").cast("string"),
+        "hour": F.hour("created_at").cast("string"),
+        "weekday": F.weekday("created_at").cast("string"),
+    }
     return out.select(
         SID,
         "created_at",
-        F.coalesce("device_type", F.lit(NO_GROUP)).alias("device"),
-        "channel",
-        F.coalesce(normalise_url(F.col("landing_page")), F.lit(NO_GROUP)).alias("landing"),
-        F.hour("created_at").cast("string").alias("hour"),
-        F.weekday("created_at").cast("string").alias("weekday"),
+        *[F.coalesce(value, F.lit(NO_GROUP)).alias(name) for name, value in named.items()],
+        F.split(F.coalesce(normalised_phrase(F.col("search_phrase")), F.lit(NO_GROUP)), " ").alias("words"),
         F.coalesce("is_repeat_session", F.lit(0)).cast("double").alias("repeat"),
         (F.months_between(F.col("created_at"), ts("2012-01-01")) / F.lit(12.0)).alias("years"),
     )
 
 
 def conversion_propensity_model(
-    sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, split_at: str = "2014-09-01"
+    sessions: DataFrame, arrivals: DataFrame, pageviews: DataFrame, orders: DataFrame, split_at: str = "2014-09-01"
 ) -> DataFrame:
     """Probability that a session orders, trained before `split_at`, scored from it on.
 
-    -> website_session_id, probability. Logistic regression on one-hot
-    channel, device, landing page, hour and weekday, plus repeat status and
-    a linear time trend (conversion drifts as the site changes).
+    -> website_session_id, probability. Logistic regression on what is known as
+    the visit starts, with a linear time trend (conversion drifts as the site
+    changes). Pages and search words are hashed to a fixed number of features, so
+    the model doesn't grow with what visitors type.
     """
-    feats = session_features(sessions, pageviews)
+    feats = session_features(sessions, arrivals, pageviews)
     buyers = session_orders(orders).select(SID, F.lit(1.0).alias("label"))
     data = feats.join(buyers, SID, "left").withColumn("label", F.coalesce("label", F.lit(0.0)))
-    train = data.filter(F.col("created_at") < ts(split_at))
-    test = data.filter(F.col("created_at") >= ts(split_at))
-    model = _logistic(["channel", "device", "landing", "hour", "weekday"], ["repeat", "years"]).fit(train)
-    scored = model.transform(test)
+    model = Pipeline(stages=[
+        HashingTF(inputCol="words", outputCol="word_features", numFeatures=HASHED, binary=True),
+        FeatureHasher(inputCols=["device", "channel", "landing", "load", "hour", "weekday"], outputCol="visit_features", numFeatures=HASHED),
+        VectorAssembler(inputCols=["word_features", "visit_features", "repeat", "years"], outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.005),
+    ]).fit(data.filter(F.col("created_at") < ts(split_at)))
+    scored = model.transform(data.filter(F.col("created_at") >= ts(split_at)))
     return scored.select(SID, vector_to_array("probability")[1].alias("probability"))
 
 

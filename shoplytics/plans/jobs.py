@@ -15,6 +15,7 @@ from shoplytics.operators import channels as C
 from shoplytics.operators import products as P
 from shoplytics.operators import sessions as S
 from shoplytics.operators import traffic as T
+from shoplytics.operators import visitors
 from shoplytics.operators import website as W
 from shoplytics.sources.tables import load_tables
 
@@ -285,7 +286,7 @@ def ab_test_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversion_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
-    return models.conversion_propensity_model(t.sessions, t.pageviews, t.orders)
+    return models.conversion_propensity_model(t.sessions, t.arrivals, t.pageviews, t.orders)
 
 
 def weekly_sessions_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,3 +301,13 @@ def refund_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return models.markov_channel_attribution(t.sessions, t.orders)
+
+
+def search_phrase_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return visitors.search_phrase_performance(t.sessions, t.arrivals, t.orders)
+
+
+def visitor_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return visitors.visitor_cohort_value(t.sessions, t.orders, t.refunds)

@@ -83,10 +83,17 @@ PRODUCTS_SCHEMA = _schema(
     ("product_name", StringType()),
 )
 
+ARRIVALS_SCHEMA = _schema(
+    ("website_session_id", LongType()),
+    ("search_phrase", StringType()),
+    ("load_ms", IntegerType()),
+)
+
 # Table name -> (schema, key columns). The key identifies a row; rows of
 # pageviews and orders that share a key are identical copies.
 TABLES: dict[str, tuple[StructType, tuple[str, ...]]] = {
     "website_sessions": (SESSIONS_SCHEMA, ("website_session_id",)),
+    "session_arrivals": (ARRIVALS_SCHEMA, ("website_session_id",)),
     "website_pageviews": (PAGEVIEWS_SCHEMA, ("website_pageview_id",)),
     "shop_orders": (ORDERS_SCHEMA, ("order_id",)),
     "order_items": (ORDER_ITEMS_SCHEMA, ("order_item_id",)),
@@ -115,6 +122,10 @@ class ShopTables:
     def sessions(self) -> DataFrame:
         return self.table("website_sessions")
 
+    @cached_property
+    def arrivals(self) -> DataFrame:
+        return self.table("session_arrivals")
+
     @cached_property
     def pageviews(self) -> DataFrame:
         return self.table("website_pageviews")

@@ -14,8 +14,9 @@ from decimal import Decimal
 import pytest
 
 from shoplytics.functions.exprs import TimeRange
-from shoplytics.operators import approx, channels, models, products, sessions, stats, traffic, website
-from shoplytics.sources.tables import ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, REFUNDS_SCHEMA, SESSIONS_SCHEMA
+from shoplytics.operators import approx, channels, models, products, sessions, stats, traffic, visitors, website
+from shoplytics.plans import ledger
+from shoplytics.sources.tables import ARRIVALS_SCHEMA, ORDER_ITEMS_SCHEMA, ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, REFUNDS_SCHEMA, SESSIONS_SCHEMA
 
 G, B, X = "https://www.gsearch.example", "https://www.bsearch.example", "https://partner.example"
 T = dt.datetime.fromisoformat
@@ -241,3 +242,42 @@ def test_conversion_probability_of_a_slow_chain(spark):
     )
     assert models._conversion_probability(edges, None) == pytest.approx(0.5, abs=1e-9)
     assert models._conversion_probability(edges, "a") == 0.0
+
+
+def test_search_phrases_ignore_case_and_spaces(spark, shop):
+    arrivals = spark.createDataFrame(
+        [(1, " Soft  TOY\t", 900), (2, "soft toy", None), (3, " \n", 100), (5, None, 100), (99, "soft toy", 100)], ARRIVALS_SCHEMA
+    )
+    assert facts(visitors.search_phrase_performance(shop["s"], arrivals, shop["o"].unionAll(shop["o"]))) == {
+        ("paid_nonbrand", "soft toy", 2, 2, Decimal("100.00"), 1.0, 50.0), ("paid_nonbrand", None, 2, 0, Decimal("0.00"), 0.0, 0.0),
+        ("paid_brand", None, 1, 1, Decimal("110.00"), 1.0, 110.0), ("organic_search", None, 1, 0, Decimal("0.00"), 0.0, 0.0),
+        ("direct_type_in", None, 1, 0, Decimal("0.00"), 0.0, 0.0), (None, None, 1, 0, Decimal("0.00"), 0.0, 0.0),
+    }
+
+
+def test_cohorts_follow_visitors_who_return(spark, shop):
+    # Visitor 101 comes back two months later, by another channel, and orders.
+    back = spark.createDataFrame([(9, T("2013-02-03 10:00"), 101, 1, "gsearch", "brand", None, "desktop", G)], SESSIONS_SCHEMA)
+    order = spark.createDataFrame([(4, T("2013-03-01 00:01"), 9, 101, 1, 1, Decimal("33.00"), Decimal("9.00"))], ORDERS_SCHEMA)
+    got = facts(visitors.visitor_cohort_value(shop["s"].unionAll(back), shop["o"].unionAll(order).unionAll(order), shop["r"]))
+    december, january = D(2012, 12, 1), D(2013, 1, 1)
+    assert {r for r in got if r[0] == december} == {
+        (december, "paid_nonbrand", 0, 2, 2, 2, 2, Decimal("0.00"), 0.0),  # both refunds of order 1 come off
+        (december, "paid_nonbrand", 1, 2, 0, 0, 0, Decimal("0.00"), 0.0),
+        (december, "paid_nonbrand", 2, 2, 1, 1, 1, Decimal("33.00"), 16.5),
+    }
+    assert (january, "paid_brand", 1, 1, 0, 0, 0, Decimal("0.00"), 50.0) in got
+    assert (january, None, 0, 1, 1, 1, 0, Decimal("0.00"), 0.0) in got
+    assert len(got) == 3 + 2 * 5
+
+
+def test_ledger_flags_orders_whose_books_disagree(spark, shop):
+    lone = spark.createDataFrame([(4, T("2013-03-01 00:01"), 9, 101, 1, 1, Decimal("33.00"), Decimal("9.00"))], ORDERS_SCHEMA)
+    stray = spark.createDataFrame([(4, T("2013-02-01 10:00"), 2, 77, Decimal("1.00"))], REFUNDS_SCHEMA)  # order 2 has no item 77
+    rows = ledger.order_ledger(shop["o"].unionAll(shop["o"]).unionAll(lone), shop["oi"], shop["r"].unionAll(stray)).drop("created_at", "cogs_usd")
+    assert facts(rows) == {
+        (1, Decimal("50.00"), Decimal("100.00"), Decimal("-70.00"), True, False),
+        (2, Decimal("50.00"), Decimal("1.00"), Decimal("29.00"), True, False),
+        (3, Decimal("110.00"), Decimal("60.00"), Decimal("5.00"), True, True),
+        (4, Decimal("33.00"), Decimal("0.00"), Decimal("24.00"), False, True),
+    }

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from shoplytics.plans import reports, upserts
+from shoplytics.plans import ledger, reports, upserts
 from shoplytics.plans.storage import VersionedTable
 from shoplytics.sources import clean, load_tables
 from shoplytics.streaming import live
@@ -81,3 +81,9 @@ def test_stream_daily_conversion_equals_batch(spark, sf001, scratch):
     batch = upserts.daily_metrics(t.sessions, t.orders, "2012-03-19", "2015-03-19").filter("sessions > 0").collect()
     want = {r.day: (r.sessions, r.orders, r.revenue_usd) for r in batch}
     assert got == want
+
+
+def test_ledger_writes_its_exceptions(spark, sf001, scratch):
+    rows = ledger.order_ledger_build(spark, sf001, scratch)
+    assert rows.count() == load_tables(spark, sf001).orders.select("order_id").distinct().count()
+    assert spark.read.parquet(f"{scratch}/exceptions").count() == rows.filter("NOT items_agree OR NOT refunds_agree").count()
