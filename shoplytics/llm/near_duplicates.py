@@ -35,6 +35,8 @@ SAMPLES, ROWS = 64, 4
 ROUNDS = 2
 #: Slots of the document frequencies and of the random values, both 2^16.
 SLOT_BITS = 16
+#: Size of the bit map of texts to compare, in words of 64 bits.
+MAP_WORDS = 1 << 18
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -118,16 +120,33 @@ def bucketed(texts: DataFrame, idf: np.ndarray) -> DataFrame:
     return texts.mapInArrow(draw, "doc_id long, id long, digest string, buckets array<long>")
 
 
-def vectors_of(texts: DataFrame, idf: np.ndarray) -> DataFrame:
-    """(id, shingles, weights): the weighted shingles as packed arrays."""
+def bit_map(ids: DataFrame) -> np.ndarray:
+    """A map of fixed size with the bit of each id set; other ids may share a bit."""
+    word = F.shiftright("id", 6).bitwiseAND(F.lit(MAP_WORDS - 1))
+    bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
+    found = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most one row per word
+    bits = np.zeros(MAP_WORDS, dtype="i8")
+    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return bits
+
+
+def vectors_of(texts: DataFrame, idf: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """(id, shingles, weights): the weighted shingles as packed arrays, for ids in the bit map `wanted`.
+
+    Few texts have a candidate, and the map picks them where they are read, so no
+    text is shuffled. Texts that only share a bit with one are weighed in vain.
+    """
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch["id"].to_numpy()
+            batch = batch.filter(pa.array((wanted[(ids >> 6) & (MAP_WORDS - 1)] >> (ids & 63) & 1).astype(bool)))
             out = []
             for _, data, ends in words.blocks(batch["text"]):
                 hashes, at = words.hash_words(data, ends)
                 out += [weighted_shingles(hashes[a:b], idf) for a, b in zip(at[:-1], at[1:], strict=True)]
-            packed = [pa.array([v[k].tobytes() for v in out], pa.binary()) for k in (0, 1)]
+            # Half of each hash tells the shingles of two texts apart.
+            packed = [pa.array(v, pa.binary()) for v in ([(h >> np.uint64(32)).astype("u4").tobytes() for h, _ in out], [w.tobytes() for _, w in out])]
             yield pa.RecordBatch.from_arrays([batch["id"], *packed], ["id", "shingles", "weights"])
 
     return texts.select("id", "text").mapInArrow(weigh, "id long, shingles binary, weights binary")
@@ -135,7 +154,7 @@ def vectors_of(texts: DataFrame, idf: np.ndarray) -> DataFrame:
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Sum of lower weights over sum of higher weights."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a[0], b[0], return_indices=True)
     shared = float(np.minimum(a[1][i], b[1][j]).sum(dtype="f8"))
     total = float(a[1].sum(dtype="f8") + b[1].sum(dtype="f8")) - shared
     return shared / total if total else 1.0
@@ -148,7 +167,7 @@ def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
         for batch in batches:
             sides = [
                 [np.frombuffer(v.as_py(), dtype=kind) for v in batch[name]]
-                for name, kind in (("shingles", "u8"), ("weights", "f4"), ("l_shingles", "u8"), ("l_weights", "f4"))
+                for name, kind in (("shingles", "u4"), ("weights", "f4"), ("l_shingles", "u4"), ("l_weights", "f4"))
             ]
             close = [weighted_jaccard((a, b), (c, d)) >= threshold for a, b, c, d in zip(*sides, strict=True)]
             yield batch.select(["id", "leader"]).filter(pa.array(close, pa.bool_()))
@@ -161,8 +180,7 @@ def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
 
 def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Components (node, component) of similar texts among those that share a bucket (members: bucket, id)."""
-    candidates = members.select("id").distinct()
-    vectors = save(vectors_of(texts.join(candidates, "id", "left_semi"), idf), "vectors")
+    vectors = save(vectors_of(texts, idf, bit_map(members)), "vectors")
     links = None
     for turn in range(ROUNDS):
         grouped = members.withColumn("component", F.col("id"))
