@@ -9,11 +9,11 @@
    two texts draw the same one with a probability equal to their weighted
    Jaccard similarity. Runs of ROWS draws are hashed to a bucket; texts with a
    similarity of 0.8 meet in at least one bucket with a probability of 0.9998.
-3. In each bucket, texts are compared with one leader by exact weighted Jaccard
-   similarity, never all with all. Buckets whose texts are then still in several
-   groups are gone through again with other leaders. Two texts that are only
-   like each other, and like no leader in any of the buckets they share, stay
-   apart.
+3. In each bucket, texts are first compared with a few leaders by exact weighted
+   Jaccard similarity, which joins most copies at little cost. Then all texts of
+   a bucket that are still in different groups are compared with each other, so
+   every two similar texts that share a bucket are linked, directly or through
+   others. An upper bound of the similarity spares most exact comparisons.
 4. Linked texts form classes.
 """
 
@@ -31,8 +31,12 @@ from shoplytics.llm.components import connected_components
 from shoplytics.llm.tables import keep_rows, row_id, save, text_or_empty
 
 SAMPLES, ROWS = 64, 4
-#: How many leaders each bucket gets.
+#: How many leaders each bucket gets before the rest is compared.
 ROUNDS = 2
+#: Texts of a bucket that are compared at once, on average; larger buckets are spread over tasks.
+PART = 256
+#: Slots of the summed weights that bound a similarity from above.
+BOUND_SLOTS = 512
 #: Slots of the document frequencies and of the random values, both 2^16.
 SLOT_BITS = 16
 #: Size of the bit map of texts to compare, in words of 64 bits.
@@ -178,15 +182,55 @@ def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
     ).mapInArrow(verify, "id long, leader long")
 
 
+def close_pairs(vectors: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, sides: np.ndarray | None, threshold: float) -> Iterator[tuple[int, int]]:
+    """Pairs of texts whose similarity reaches the threshold, as many as it takes to join the groups of all such pairs.
+
+    With `sides`, only texts of different sides are compared. Weights summed by
+    slot share at least as much as the weights themselves, so a pair whose sums
+    share too little needs no exact comparison.
+    """
+    sums = np.stack([np.bincount(h & (BOUND_SLOTS - 1), w, BOUND_SLOTS) for h, w in vectors]).astype("f4")
+    totals, groups = sums.sum(axis=1), groups.copy()
+    for i in range(len(vectors) - 1):
+        # J >= t needs shared * (1 + t) >= t * (sum of both totals); the factor allows for rounding.
+        others = np.flatnonzero((groups[i + 1 :] != groups[i]) & (True if sides is None else sides[i + 1 :] != sides[i])) + i + 1
+        most = np.minimum(totals[others], totals[i])
+        others = others[most * (1 + threshold) * 1.0001 >= threshold * (totals[others] + totals[i])]
+        shared = np.minimum(sums[others], sums[i]).sum(axis=1)
+        for j in others[shared * (1 + threshold) * 1.0001 >= threshold * (totals[others] + totals[i])]:
+            if groups[i] != groups[j] and weighted_jaccard(vectors[i], vectors[j]) >= threshold:
+                groups[groups == groups[j]] = groups[i]
+                yield i, int(j)
+
+
+def remaining_links(grouped: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """Links (id, leader) between all similar texts that share a bucket but no component (grouped: bucket, id, component).
+
+    A large bucket is cut into parts, and each two parts meet in a task of their own.
+    """
+    sizes = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
+    parts = sizes.filter("low < high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
+    spread = (
+        grouped.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "component")
+    )
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, part = table["id"].to_numpy(), table["part"].to_numpy()
+        both = [[np.frombuffer(v.as_py(), dtype=kind) for v in table[name]] for name, kind in (("shingles", "u4"), ("weights", "f4"))]
+        sides = part if table["low"][0] != table["high"][0] else None
+        found = np.array(list(close_pairs(list(zip(*both, strict=True)), table["component"].to_numpy(), sides, threshold)), dtype="i8").reshape(-1, 2)
+        return pa.table({"id": ids[found[:, 0]], "leader": ids[found[:, 1]]})
+
+    return save(spread, "parts").join(vectors, "id").groupBy("bucket", "low", "high").applyInArrow(compare, "id long, leader long")
+
+
 def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Components (node, component) of similar texts among those that share a bucket (members: bucket, id)."""
     vectors = save(vectors_of(texts, idf, bit_map(members)), "vectors")
-    links = None
+    links, grouped = None, members.withColumn("component", F.col("id"))
     for turn in range(ROUNDS):
-        grouped = members.withColumn("component", F.col("id"))
-        if links is not None:
-            groups = save(connected_components(links.toDF("a", "b")), "components").toDF("id", "component")
-            grouped = save(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
         leaders = (
             grouped.groupBy("bucket")
             .agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("first"),
@@ -198,6 +242,9 @@ def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, thresho
         pairs = save(grouped.join(leaders, "bucket").filter("component != led").select("id", "leader").distinct(), "pairs")
         found = save(similar(pairs, vectors, threshold), "links")
         links = found if links is None else links.unionByName(found)
+        groups = save(connected_components(links.toDF("a", "b")), "components").toDF("id", "component")
+        grouped = save(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
+    links = links.unionByName(save(remaining_links(grouped, vectors, threshold), "links"))
     return connected_components(links.toDF("a", "b"))
 
 

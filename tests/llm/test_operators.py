@@ -75,6 +75,20 @@ def test_near_duplicates_find_edits_and_copies(odd, none):
     assert near_duplicates.classes(none).count() == 0
 
 
+def test_all_near_duplicates_of_a_bucket_are_linked(spark, monkeypatch):
+    # Every text is a near duplicate of one other only, and all lie in one bucket that is cut into parts.
+    import numpy as np
+
+    monkeypatch.setattr(near_duplicates, "PART", 16)
+    template = [f"t{i}" for i in range(60)]
+    rows = [(i, " ".join([*template, *(f"p{i // 2}w{k}" for k in range(30)), f"x{i}"])) for i in range(40)]
+    texts = spark.createDataFrame(rows, "id long, text string")
+    members = texts.select(F.lit(1).cast("long").alias("bucket"), "id")
+    idf = np.ones(1 << near_duplicates.SLOT_BITS, dtype="f4")
+    found = {r.node: r.component for r in near_duplicates.links_between(texts, members, idf, 0.8).collect()}
+    assert found == {i: i - i % 2 for i in range(40)}
+
+
 def test_sampled_buckets_follow_similarity():
     import numpy as np
 
