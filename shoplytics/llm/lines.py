@@ -25,14 +25,13 @@ from pyspark.sql import functions as F
 from shoplytics.llm import words
 from shoplytics.llm.tables import row_id, save, text_or_empty
 
-#: Shorter lines are left alone: they repeat by chance.
-LEAST_WORDS = 5
-#: In shorter lines one word is too large a difference.
-NEAR_WORDS = 10
+#: In shorter lines one word is more than a fifth, too large a difference for a near copy.
+NEAR_WORDS = 5
 STEP = words.BASE
 BACK = pow(STEP, -1, 1 << 64)
 #: What a key stands for: a line with one word replaced, one word left out, or a whole line.
 REPLACED, SHORTER, WHOLE = range(3)
+SPACE = np.isin(np.arange(256), np.frombuffer(b" \t\n\r\v\f", dtype="u1"))
 SPACED = bytes(int(b) or 32 for b in words.WORD_BYTE)
 
 
@@ -82,8 +81,17 @@ def lines_of(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text, np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts), np.sort(np.concatenate([ends, breaks]))
 
 
+def line_digests(runs: WordRuns, at: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Digest of each line's words, or of its signs if it has no words; null for a blank line."""
+    wordless = np.diff(at) == 0
+    signs = np.flatnonzero(np.repeat(wordless, np.diff(offsets)) & ~SPACE[data])
+    edges = np.searchsorted(signs, offsets)
+    of_signs = ~WordRuns(data[signs].astype("u8")).digests(edges[:-1], edges[1:])
+    return pa.array(np.where(wordless, of_signs, runs.digests(at[:-1], at[1:])), mask=wordless & (np.diff(edges) == 0))
+
+
 def line_places(texts: DataFrame) -> DataFrame:
-    """Every line: id, place, digest of its words (null if too short) and halves (keys; none if shorter than NEAR_WORDS)."""
+    """Every line: id, place, digest (null if blank) and halves (keys; none if shorter than NEAR_WORDS)."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,7 +99,7 @@ def line_places(texts: DataFrame) -> DataFrame:
                 text, place, offsets = lines_of(data, ends)
                 hashes, at = words.hash_words(data, offsets)
                 runs = WordRuns(hashes)
-                digest = pa.array(runs.digests(at[:-1], at[1:]), mask=np.diff(at) < LEAST_WORDS)
+                digest = line_digests(runs, at, data, offsets)
                 columns = [batch["id"].take(pa.array(text + first)), pa.array(place.astype("i4")), digest, runs.halves(at[:-1], at[1:])]
                 yield pa.RecordBatch.from_arrays(columns, ["id", "place", "digest", "halves"])
 
@@ -175,9 +183,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are ordered by doc_id and place. A line goes if an earlier one has the
     same words, or, from NEAR_WORDS words on, all but one. Words are those of
-    `words.hash_words`. Returns one row per document: doc_id, n_lines and
-    removed_lines (places from 0, in order). Lines of fewer than LEAST_WORDS
-    words always stay. Null texts have one empty line. Rows without doc_id get a
+    `words.hash_words`; lines without words are compared by their signs. Returns
+    one row per document: doc_id, n_lines and removed_lines (places from 0, in
+    order). Blank lines always stay. Null texts have one empty line. Rows without doc_id get a
     negative id from their text, so they come first; rows that repeat a doc_id
     count as one document. Other columns are ignored; an empty table gives an
     empty result.

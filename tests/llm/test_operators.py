@@ -221,10 +221,16 @@ def test_repeated_lines(spark, odd, none):
         (4, line.replace("three ", "")), (5, line + " eleven"), (6, line.replace("one", "1").replace("ten", "10")),
     ], "doc_id long, text string")
     got = {r.doc_id: r.removed_lines for r in lines.repeated_lines(docs).collect()}
-    assert got == {1: [], 2: [1], 3: [0], 4: [0], 5: [0], 6: []}
+    assert got == {1: [], 2: [0, 1], 3: [0], 4: [0], 5: [0], 6: []}
     assert lines.repeated_lines(odd).count() == len({i for i, _ in TEXTS})
 
 
+def test_short_repeated_lines(spark):
+    texts = ["All rights reserved.\n\n***\nlicensed under the usual terms", "all rights reserved\n\n* * *\n---\nlicensed under the same terms", "one\n \none two\none"]
+    got = {r.doc_id: r.removed_lines for r in lines.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert got == {0: [], 1: [0, 2, 4], 2: [3]}
+
+
 def test_near_lines_equal_brute_force(spark):
     # Two word variants a line, so lines are equal, one edit apart, or one word moved.
     base = [prose(n).split() for n in (10, 11, 14)]
@@ -243,7 +249,7 @@ def test_near_lines_equal_brute_force(spark):
         want[i] = []
         for place, line in enumerate(text.split("\n")):
             row = line.split()
-            if len(row) >= lines.LEAST_WORDS:
+            if row:
                 near = lambda o: min(len(row), len(o)) >= lines.NEAR_WORDS and lines.within_one_word(line, " ".join(o))
                 if any(row == o or near(o) for o in earlier):
                     want[i].append(place)
