@@ -2,9 +2,10 @@
 
 Toxic words are often written with look-alike signs, spaces or repeated letters
 ("1d10t", "i d i o t", "idiooot"). A noisy-channel decoder restores them: every
-sign stands for one of a few letters, separators and repeats may be dropped, and
-Viterbi decoding picks the reading that a character model of the corpus finds
-likeliest. Restored words are then scored by a lexicon of words and word
+sign stands for one of a few letters, repeats may be dropped, a separator is
+nothing or the border of two words, and Viterbi decoding picks the reading that
+a character model of the corpus finds likeliest. Only known words and numbers
+are taken as written. Restored words are then scored by a lexicon of words and word
 beginnings learned from labelled documents, and a logistic model turns a
 document's evidence into a probability.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -33,14 +35,14 @@ SEPARATORS = " .-_*·,'"
 #: Cost of dropping a repeated letter, as a log probability.
 REPEAT = -1.0
 SIGNS = re.escape("".join(LOOKS_LIKE))
-#: Letters with signs among them, or a letter three times in a row.
-DISGUISED = re.compile(rf"[{SIGNS}]+[^\W\d_]|[^\W\d_][{SIGNS}*._-]+[^\W\d_]|([^\W\d_])\1\1")
+#: Amounts, dates and the like.
+NUMBER = re.compile(r"[\d.,:;/%$€£+()_-]*")
 #: At least four single characters with the same kind of gap.
 SPACED = re.compile(rf"(?<!\S)(?:[\w{SIGNS}][ .*_-]){{3,}}[\w{SIGNS}](?![\w])")
 #: Punctuation around words; an exclamation mark only ends them.
 AROUND = ".,;:?\"'`()[]{}<>%&#*_-“”«»„"
-#: Longer strings are keys and addresses, not words.
-LONGEST_WORD = 30
+#: How many words are known at most, and in how many labelled texts each occurs at least.
+MOST_KNOWN, LEAST_KNOWN = 100_000, 3
 BEGINNINGS = range(4, 9)
 MOST_CACHED = 1_000_000
 
@@ -51,6 +53,9 @@ def symbols(text: str) -> np.ndarray:
     return np.where((code >= 97) & (code <= 122), code - 96, np.where(code >= 0xC0, 27 + code % 37, 0))
 
 
+SYMBOL = {c: int(symbols(c)[0]) for c in " abcdefghijklmnopqrstuvwxyz"}
+
+
 def character_model(docs: DataFrame) -> np.ndarray:
     """Log probabilities of a symbol after two others, counted over all texts."""
 
@@ -73,34 +78,53 @@ def character_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain reading of a disguised word in lower case."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    """The likeliest plain reading of a disguised word in lower case; words in it are parted by a space."""
+    # The best path to each last two symbols: score, last letter, and the path before it.
+    paths: dict[tuple[int, int], tuple[float, str, tuple | None]] = {(0, 0): (0.0, "", None)}
     for i, sign in enumerate(word):
-        readings = LOOKS_LIKE.get(sign, "" if sign in SEPARATORS else sign)
-        ahead: dict[tuple[int, int], tuple[float, str]] = {}
-
-        def offer(state: tuple[int, int], score: float, text: str) -> None:
-            if state not in ahead or ahead[state][0] < score:
-                ahead[state] = (score, text)
-
-        for (a, b), (score, text) in paths.items():
-            if not readings:
-                offer((a, b), score, text)
-            elif i and sign == word[i - 1] and text[-1:] in readings:
-                offer((a, b), score + REPEAT, text)
+        border = sign in SEPARATORS
+        readings = " " if border else LOOKS_LIKE.get(sign, sign)
+        ahead: dict[tuple[int, int], tuple[float, str, tuple | None]] = {}
+
+        def offer(state: tuple[int, int], path: tuple[float, str, tuple | None]) -> None:
+            if state not in ahead or ahead[state][0] < path[0]:
+                ahead[state] = path
+
+        for (a, b), path in paths.items():
+            score, last, before = path
+            if border:
+                offer((a, b), path)
+                if last in ("", " "):
+                    continue
+            elif i and sign == word[i - 1] and last and last in readings:
+                offer((a, b), (score + REPEAT, last, before))
             for letter in readings:
-                s = int(symbols(letter)[0])
-                offer((b, s), score + float(model[a, b, s]), text + letter)
+                s = SYMBOL.get(letter)
+                if s is None:
+                    s = int(symbols(letter)[0])
+                offer((b, s), (score + float(model[a, b, s]), letter, path))
         paths = ahead
-    return max((score + float(model[a, b, 0]), text) for (a, b), (score, text) in paths.items())[1]
+    path = max(((path[0] + (float(model[a, b, 0]) if path[1] != " " else 0.0), path) for (a, b), path in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while path is not None:
+        letters.append(path[1])
+        path = path[2]
+    return "".join(reversed(letters)).strip()
 
 
-def restored_words(token: str, model: np.ndarray) -> str:
-    """A token in lower case without punctuation around it, and without its disguise if it has one."""
+def restored_words(token: str, model: np.ndarray, known: frozenset[str] = frozenset()) -> str:
+    """A token in lower case without punctuation around it, and without its disguise unless it is a known word or a number."""
     word = token.lower().strip(AROUND).rstrip("!" + AROUND)
-    if len(word) <= LONGEST_WORD and DISGUISED.search(word):
-        return restore(word, model)
-    return word.strip("!$@+|")
+    if word in known or NUMBER.fullmatch(word):
+        return word.strip("!$@+|")
+    return restore(word, model)
+
+
+def common_words(sample: DataFrame) -> frozenset[str]:
+    """Words of letters only that occur in several texts of a bounded sample."""
+    found = F.array_distinct(F.filter(F.split(F.lower("text"), r"[\s.,;:?!\"'()]+"), lambda w: w.rlike(r"^\p{L}+$")))
+    counted = sample.select(F.explode(found).alias("word")).groupBy("word").count().filter(F.col("count") >= LEAST_KNOWN)
+    return frozenset(r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(MOST_KNOWN).collect())
 
 
 def tokens_of(text: str) -> list[str]:
@@ -119,13 +143,13 @@ def features(word: str) -> Iterable[str]:
 class Evidence(dict):
     """How strongly each token suggests toxicity, worked out once per token."""
 
-    def __init__(self, lexicon: dict[str, float], model: np.ndarray) -> None:
-        self.lexicon, self.model = lexicon, model
+    def __init__(self, lexicon: dict[str, float], model: np.ndarray, known: frozenset[str]) -> None:
+        self.lexicon, self.model, self.known = lexicon, model, known
 
     def __missing__(self, token: str) -> float:
         if len(self) >= MOST_CACHED:
             self.clear()
-        found = max((self.lexicon.get(f, 0.0) for f in features(restored_words(token, self.model))), default=0.0)
+        found = max((self.lexicon.get(f, 0.0) for w in restored_words(token, self.model, self.known).split() for f in features(w)), default=0.0)
         self[token] = found
         return found
 
@@ -137,17 +161,17 @@ class Evidence(dict):
         return 1.0, max(found, default=0.0), float(np.log1p(total)), hits / (len(found) + 10.0)
 
 
-def learn_lexicon(sample: DataFrame, model: np.ndarray, least_texts: int = 3, least_odds: float = 2.0) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame, model: np.ndarray, known: frozenset[str], least_texts: int = 3, least_odds: float = 2.0) -> dict[str, float]:
     """Log odds of the features that occur far more often in toxic texts than in others.
 
     `sample` (text, toxic) is bounded, and so is the lexicon.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = (Counter(), Counter())
+        seen, restored = (Counter(), Counter()), lru_cache(MOST_CACHED)(lambda t: restored_words(t, model, known).split())
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"].to_pylist(), strict=True):
-                words = {restored_words(t, model) for t in tokens_of(text.as_py())}
+                words = {w for t in tokens_of(text.as_py()) for w in restored(t)}
                 seen[toxic].update({f for w in words for f in features(w)})
         for toxic in (0, 1):
             rows = [list(seen[toxic]), [n if toxic else 0 for n in seen[toxic].values()], [0 if toxic else n for n in seen[toxic].values()]]
@@ -178,8 +202,8 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarra
 class Classifier:
     """Scores texts; `fit` learns it from labelled documents."""
 
-    def __init__(self, model: np.ndarray, lexicon: dict[str, float], weights: np.ndarray) -> None:
-        self.model, self.lexicon, self.weights = model, lexicon, weights
+    def __init__(self, model: np.ndarray, lexicon: dict[str, float], known: frozenset[str], weights: np.ndarray) -> None:
+        self.model, self.lexicon, self.known, self.weights = model, lexicon, known, weights
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, most: int = 20_000) -> Classifier:
@@ -202,25 +226,26 @@ class Classifier:
             .withColumn("part", F.pmod(F.xxhash64("text"), F.lit(4))).dropDuplicates(["part", "text"]).drop("doc_id"),
             "labelled",
         )
-        lexicon = learn_lexicon(sample.filter("part > 0").select("text", "toxic"), model)
+        known = common_words(sample)
+        lexicon = learn_lexicon(sample.filter("part > 0").select("text", "toxic"), model, known)
 
         def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            evidence = Evidence(lexicon, model)
+            evidence = Evidence(lexicon, model, known)
             for batch in batches:
                 rows = [evidence.summary(t.as_py()) for t in batch["text"]]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch["toxic"]], ["x", "toxic"])
 
         rows = sample.filter("part = 0").select("text", "toxic").mapInArrow(summarise, "x array<double>, toxic int").collect()
         if not any(r["toxic"] for r in rows):
-            return cls(model, lexicon, np.array([-5.0, 1.0, 0.0, 0.0]))
-        return cls(model, lexicon, fit_logistic(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])))
+            return cls(model, lexicon, known, np.array([-5.0, 1.0, 0.0, 0.0]))
+        return cls(model, lexicon, known, fit_logistic(np.array([r["x"] for r in rows]), np.array([r["toxic"] for r in rows])))
 
     def score(self, text: Column) -> Column:
         """Probability, from 0 to 1, that the text is toxic; null counts as empty."""
-        model, lexicon, weights = self.model, self.lexicon, self.weights
+        model, lexicon, known, weights = self.model, self.lexicon, self.known, self.weights
 
         def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            evidence = Evidence(lexicon, model)
+            evidence = Evidence(lexicon, model, known)
             for texts in batches:
                 x = np.array([evidence.summary(t) for t in texts]).reshape(-1, len(weights))
                 yield pd.Series(1 / (1 + np.exp(-np.clip(x @ weights, -30, 30))))

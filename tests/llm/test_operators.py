@@ -164,13 +164,18 @@ def test_decoder_restores_disguised_words():
     import numpy as np
 
     counts = np.full((64, 64, 64), 0.1)
-    for word in ["idiot", "stupid", "clown", "apple", "little"] * 50:
+    for word in ["idiot", "stupid", "clown", "apple", "little", "a", "moron"] * 50:
         s = [0, 0, *toxicity.symbols(word), 0]
         for x in zip(s, s[1:], s[2:], strict=False):
             counts[x] += 1
     model = np.log(counts / counts.sum(axis=2, keepdims=True)).astype("f4")
     for disguised, plain in {"1d10t": "idiot", "i-d-i-o-t": "idiot", "stup1d": "stupid", "cl0wn!": "clown", "idiooot": "idiot", "apple": "apple"}.items():
         assert toxicity.restored_words(disguised, model) == plain
+    # Disguises made up for this test: a doubled letter, a stretched word, and gaps that hide a word border.
+    for disguised, plain in {"stuupid": "stupid", "idi" + "o" * 40 + "t": "idiot", "a-m-o-r-o-n": "a moron"}.items():
+        assert toxicity.restored_words(disguised, model) == plain
+    assert toxicity.restored_words("stuupid", model, frozenset(["stuupid"])) == "stuupid"
+    assert toxicity.restored_words("455", model) == "455"
     assert "i-d-i-o-t" in toxicity.tokens_of("you i d i o t")
 
 
