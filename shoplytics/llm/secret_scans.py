@@ -1,6 +1,8 @@
 """Finding leaked credentials without drowning in look-alikes.
 
-Every long string with a digit in it is a candidate. A random forest tells keys
+Every long string with a digit or mixed case in it is a candidate, and so is any
+value assigned to a credential or standing for the password in an address, however
+short. One token can hold several. A random forest tells keys
 and passwords from checksums, identifiers and addresses. It sees the candidate's
 length and make-up, how often letters and digits alternate, how much of it is
 dictionary words, the path it was found under and the words around it. It is
@@ -21,8 +23,14 @@ from pyspark.sql import functions as F
 from shoplytics.llm.tables import text_or_empty
 
 SHORTEST = 16
-VALUE = r"([A-Za-z0-9+/_\-]{16,}=*)[^A-Za-z0-9]*$"
+#: A run of value characters, after what parts it from the run before.
+RUN = r"[^A-Za-z0-9+/_\-]*[A-Za-z0-9+/_\-]+(?:=*(?![A-Za-z0-9+/_\-]))?"
+VALUE = r"([A-Za-z0-9+/_\-]+=*)$"
+#: Runs of the same token that count as the text before a value.
+RUNS_BEFORE = 6
 CREDENTIAL = r"(?i)pass|pwd|token|secret|api|auth|bearer|credential|private|key"
+ASSIGNED = rf"{CREDENTIAL.replace('(?i)', '(?i)(?:')})[\w\-]*[\"']?\s*[=:]+[\s\"']*$"
+ADDRESS_USER = r"://[^\s/@:]*:$"
 IDENTIFIER = r"(?i)commit|hash|sha|md5|checksum|digest|uuid|guid|\bid\b|order|build|etag|version|revision"
 SAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|doc"
 #: Words in the dictionary: the most frequent of the corpus.
@@ -30,7 +38,7 @@ DICTIONARY = 1000
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, place, value, before, after, path): long strings with a digit, with the words around them.
+    """(doc_id, place, value, before, after, path): strings that may be secrets, with the text around them.
 
     `place` counts words from 0. `path` names the column that says where a
     document lies; null counts as empty.
@@ -39,22 +47,29 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     around = lambda w, i, k: F.coalesce(F.get(w, i + k), F.lit(""))
 
     def found(w: Column) -> Column:
-        long_ones = F.filter(
-            F.transform(w, lambda x, i: F.when((F.length(x) >= SHORTEST) & x.rlike("[0-9]"), i)), lambda i: i.isNotNull()
-        )
-        return F.transform(long_ones, lambda i: F.struct(
-            i.alias("place"), F.get(w, i).alias("word"),
+        assigned = lambda x: F.contains(x, F.lit("=")) | F.contains(x, F.lit(":"))
+        worth = lambda x, i: (F.length(x) >= SHORTEST) | assigned(x) | assigned(around(w, i, -1)) | assigned(around(w, i, -2))
+        places = F.filter(F.transform(w, lambda x, i: F.when(worth(x, i), i)), lambda i: i.isNotNull())
+        return F.transform(places, lambda i: F.struct(
+            i.alias("place"), F.regexp_extract_all(F.get(w, i), F.lit(RUN), F.lit(0)).alias("runs"),
             F.concat_ws(" ", around(w, i, -3), around(w, i, -2), around(w, i, -1)).alias("before"), around(w, i, 1).alias("after"),
         ))
 
-    value = F.regexp_extract("c.word", VALUE, 1)
+    def values(runs: Column) -> Column:
+        return F.transform(runs, lambda run, k: F.struct(
+            F.regexp_extract(run, VALUE, 1).alias("value"),
+            F.concat(F.array_join(F.slice(runs, F.greatest(k - RUNS_BEFORE, F.lit(0)) + 1, F.least(k, F.lit(RUNS_BEFORE))), ""), F.regexp_replace(run, VALUE, "")).alias("lead"),
+            F.coalesce(F.startswith(F.get(runs, k + 1), F.lit("@")), F.lit(False)).alias("at"),
+        ))
+
+    long_one = (F.length("value") >= SHORTEST) & F.col("value").rlike("[0-9]|[a-z][A-Z]")
     return (
         docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.inline(F.transform(F.array(words), lambda w: F.struct(found(w).alias("found")))))
         .select("doc_id", "path", F.explode("found").alias("c"))
-        .select("doc_id", "c.place", value.alias("value"),
-                F.concat_ws(" ", "c.before", F.expr("left(c.word, greatest(instr(c.word, regexp_extract(c.word, '[A-Za-z0-9+/_-]{16,}', 0)) - 1, 0))")).alias("before"),
-                F.col("c.after").alias("after"), "path")
-        .filter(F.length("value") >= SHORTEST)
+        .select("doc_id", "path", "c", F.inline(values(F.col("c.runs"))))
+        .select("doc_id", "c.place", "value", F.concat_ws(" ", "c.before", "lead").alias("before"), F.col("c.after").alias("after"), "path", "at")
+        .filter(long_one | F.col("before").rlike(ASSIGNED) | (F.col("at") & F.col("before").rlike(ADDRESS_USER)))
+        .drop("at")
     )
 
 

@@ -280,6 +280,17 @@ def test_secret_scan_tells_secrets_from_checksums(spark, none):
     assert secret_scans.scan(none, findings).count() == 0
 
 
+def test_every_value_of_a_token_is_a_candidate(spark):
+    # All credentials below are made up.
+    texts = {
+        '{"token":"a1b2c3d4e5f6g7h8i9","ttl":60}': "a1b2c3d4e5f6g7h8i9", "postgres://user:hunter@host/db": "hunter",
+        "k9k8k7k6k5k4k3k2k1,plain": "k9k8k7k6k5k4k3k2k1", "password = swordfish now": "swordfish", "see http://host:8080/a at noon: nothing": None,
+    }
+    docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.value) for r in secret_scans.candidates(docs).collect()}
+    assert found == {(i, v) for i, v in enumerate(texts.values()) if v}
+
+
 def test_word_hashes_ignore_case_and_punctuation():
     import pyarrow as pa
 
