@@ -59,10 +59,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
     empty. Rows without page_id, and rows that repeat the smallest, are responses.
     """
     rows = pages.select(F.col("page_id").cast("long"), "url", text_or_empty(F.col("html")).alias("html"))
-    digests = save(rows.filter(F.octet_length("html") >= least_bytes).select("page_id", F.sha1(F.col("html").cast("binary")).alias("digest")), "page-digests")
+    rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary")))
+    digests = save(rows.filter(F.octet_length("html") >= least_bytes).select("page_id", "digest"), "page-digests")
     first = save(digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n"), "first-pages")
-    # Only page ids meet the payloads, so a payload with many copies isn't gathered in one task.
-    revisits = save(digests.join(first, "digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct(), "revisits")
+    # Payloads are dealt by page id and digest, so one with many copies isn't gathered in one task.
+    revisits = save(digests.join(first, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct(), "revisits")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, size, out = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, None
@@ -77,7 +78,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
             out.close()
             yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([size])], ["path", "bytes"])
 
-    return save(rows.join(revisits, "page_id", "left").mapInArrow(write, FILES), "archives")
+    return save(rows.join(revisits, ["page_id", "digest"], "left").mapInArrow(write, FILES), "archives")
 
 
 def header_at(data: bytes, at: int) -> bool:

@@ -144,6 +144,12 @@ def test_archives_round_trip_over_small_ranges(spark):
         assert r.refers_to is not None or bytes(r.payload) == payload
 
 
+def test_archives_keep_every_payload_of_a_repeated_page_id(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>same</p>"), (2, "v", "<p>same</p>"), (2, "v", "<p>other</p>")], "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, new_folder(spark, "warc"))).collect()
+    assert sorted((r.page_id, r.refers_to or 0, bytes(r.payload)) for r in got) == [(1, 0, b"<p>same</p>"), (2, 0, b"<p>other</p>"), (2, 1, b"")]
+
+
 def test_fingerprints_estimate_shared_shingles(odd, none, spark):
     a, b = LONG, " ".join(LONG.split()[:10_000]) + " " + prose(10_000)
     of = lambda t: {tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)}
