@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplytics.llm import exact, fingerprints, lines, mixing, near_duplicates, packing, substrings, toxicity, warc
+from shoplytics.llm import exact, fingerprints, jaccard, lines, mixing, near_duplicates, packing, resampling, substrings, toxicity, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,14 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without passages of earlier ones; see `substrings.without_repeats`."""
     return substrings.without_repeats(read(spark, data_dir, "documents")).drop("kept")
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to the benchmark texts; see `resampling.resample`."""
+    drawn = resampling.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", F.col("rank").cast("long").alias("rank"))
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents linked by their shingles; see `jaccard.linked_documents`."""
+    return jaccard.linked_documents(read(spark, data_dir, "documents"))

@@ -55,11 +55,15 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+#: As WORD_BYTE, for words that are runs of anything but ASCII white space.
+SPACED_WORD_BYTE = np.where(np.isin(_bytes, np.frombuffer(b" \t\n\v\f\r", dtype="u1")), 0, np.where((_bytes >= 65) & (_bytes <= 90), _bytes + 32, _bytes) + 1).astype("u8")
+
+
+def hash_words(data: np.ndarray, ends: np.ndarray, word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a block, and where each text's words begin (one more than texts)."""
     if not len(data):
         return np.zeros(0, dtype="u8"), np.zeros(len(ends), dtype="i8")
-    code = WORD_BYTE[data]
+    code = word_byte[data]
     word = code != 0
     begins, stops = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
@@ -73,11 +77,11 @@ def hash_words(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return mix((sums[stops] - sums[begins]) * powers(pow(BASE, -1, 1 << 64), n)[begins]), np.searchsorted(begins, ends)
 
 
-def shingles(words: np.ndarray) -> np.ndarray:
-    """Hash of each run of five words of a text; a shorter text is one shingle of all its words."""
-    n = max(1, len(words) - len(PLACES) + 1) if len(words) else 0
+def shingles(words: np.ndarray, size: int = len(PLACES)) -> np.ndarray:
+    """Hash of each run of `size` words of a text (five at most); a shorter text is one shingle of all its words."""
+    n = max(1, len(words) - size + 1) if len(words) else 0
     out = np.zeros(n, dtype="u8")
-    for place, factor in enumerate(PLACES):
+    for place, factor in enumerate(PLACES[:size]):
         run = words[place : place + n]
         out[: len(run)] += run * factor
     return mix(out)
