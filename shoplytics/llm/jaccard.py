@@ -7,17 +7,19 @@
 2. Each set gets a bitmap of its hashed shingles. Bits that only one of two sets
    has are shingles that the other lacks, which bounds their overlap from above
    and spares most exact comparisons.
-3. Sets that share a key are first compared with one of them, a leader, which
-   links most copies at little cost. Rounds go on while they link many.
-4. Sets that share a key and aren't linked yet meet in tiles of neighbouring size
-   bands: by bitmap first, then by exact intersection of their sorted shingles.
-   No pair that could be linked is left out.
+3. Sets that share a key are first compared with one of them, a leader, and in
+   large groups with their likeliest partner. This joins most copies without
+   going through all pairs. Rounds go on while they link many.
+4. Sets that share a key and aren't in one component yet meet in tiles of
+   neighbouring size bands. Pairs that the bitmaps let pass are compared by exact
+   intersection of their sorted shingles. No pair that could be linked is left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,15 +29,18 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import words
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.groups import bit_map, cut_groups, in_map
+from shoplytics.llm.groups import PART, bit_map, cut_groups, in_map
 from shoplytics.llm.tables import row_id, save, text_or_empty
 
 SHINGLE = 4
 #: Slots of the table of document frequencies: 2^16.
 SLOT_BITS = 16
+#: In groups of more sets, most are joined by their likeliest partners before all pairs are looked at.
+LARGE = 64
 #: Leaders are taken as long as a round links this share of the sets that share a key.
 WORTH_A_ROUND = 0.01
 SET = "struct<node:long,id:long>"
+PAIR = f"set {SET}, leader {SET}"
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -58,7 +63,7 @@ def slots(shingles: np.ndarray) -> np.ndarray:
 def document_frequencies(texts: DataFrame) -> np.ndarray:
     """In how many documents the shingles of each slot occur."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype="i8")
         for batch in batches:
             for found in shingle_sets(batch["text"]):
@@ -67,7 +72,7 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
     frequency = np.zeros(1 << SLOT_BITS, dtype="i8")
-    for row in texts.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():  # one row per slot
+    for row in texts.select("text").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect():  # one row per slot
         frequency[row["slot"]] = row["n"]
     return frequency
 
@@ -91,10 +96,10 @@ def folded(maps: list[bytes]) -> np.ndarray:
     return np.stack([np.bitwise_or.reduce(np.frombuffer(m, dtype="u8").reshape(-1, width // 8), axis=0) for m in maps])
 
 
-def may_link(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray, percent: int) -> np.ndarray:
-    """Whether sets could overlap enough, going by their sizes and the bits that only one of them has."""
+def most_percent(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray) -> np.ndarray:
+    """The most, in percent of their union, that sets can have in common, going by their sizes and the bits that only one of them has."""
     most = np.minimum(a_size - np.bitwise_count(a & ~b).sum(axis=-1, dtype="i8"), b_size - np.bitwise_count(b & ~a).sum(axis=-1, dtype="i8"))
-    return 100 * most >= percent * (a_size + b_size - most)
+    return 100 * most // (a_size + b_size - most)
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -150,66 +155,79 @@ def shingles_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
     return save(texts.select("id", "text").mapInArrow(collect, f"set {SET}, shingles binary"), "shingles")
 
 
-def true_pairs(pairs: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b: nodes) among `pairs` (set, size, leader, led: the leader's size)."""
+def likely_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """The `pairs` (set, size, leader, led: the leader's size) that may be linked, going by their bitmaps."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             maps = [folded([a, b]) for a, b in zip(batch["bitmap"].to_pylist(), batch["leader_bitmap"].to_pylist(), strict=True)]
             sizes = zip(batch["size"].to_pylist(), batch["led"].to_pylist(), strict=True)
-            kept = [bool(may_link(m[0], m[1], a, b, percent)) for m, (a, b) in zip(maps, sizes, strict=True)]
+            kept = [bool(most_percent(m[0], m[1], a, b) >= percent) for m, (a, b) in zip(maps, sizes, strict=True)]
             yield batch.select(["set", "leader"]).filter(pa.array(kept, pa.bool_()))
 
+    both = pairs.join(bitmaps, "set").join(bitmaps.toDF("leader", "leader_bitmap"), "leader")
+    return both.select("set", "size", "bitmap", "leader", "led", "leader_bitmap").mapInArrow(screen, PAIR)
+
+
+def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b: nodes) among `pairs` (set, leader), by exact intersection."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(*([np.frombuffer(v.as_py(), dtype="u8") for v in batch[c]] for c in ("shingles", "leader_shingles")), strict=True)
             yield batch.select(["a", "b"]).filter(pa.array([linked(x, y, percent) for x, y in both], pa.bool_()))
 
-    with_maps = pairs.join(bitmaps, "set").join(bitmaps.toDF("leader", "leader_bitmap"), "leader")
-    likely = save(with_maps.select("set", "size", "bitmap", "leader", "led", "leader_bitmap").mapInArrow(screen, f"set {SET}, leader {SET}"), "likely-pairs")
-    shingles = shingles_of(texts, likely.select("set").unionByName(likely.select(F.col("leader").alias("set"))))
-    rows = likely.join(shingles, "set").join(shingles.toDF("leader", "leader_shingles"), "leader")
+    shingles = shingles_of(texts, pairs.select("set").unionByName(pairs.select(F.col("leader").alias("set"))))
+    rows = pairs.join(shingles, "set").join(shingles.toDF("leader", "leader_shingles"), "leader")
     return rows.select(F.col("set.node").alias("a"), F.col("leader.node").alias("b"), "shingles", "leader_shingles").mapInArrow(verify, "a long, b long")
 
 
-def across(tile: pa.Table) -> np.ndarray:
-    """Which members of a tile may be compared: of the lower size band at least one, and of different parts where two meet."""
-    above, part = tile["above"].to_numpy(), np.array([p != tile["low"][0].as_py() for p in tile["part"].to_pylist()])
-    allowed = ~(above[:, None] & above[None, :])
-    return allowed & (part[:, None] != part[None, :]) if part.any() else allowed
+def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Likely pairs (set, leader) of each set and one other that shares its key but not its component; another one each turn."""
+    first = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "size", "component")).alias("first")
+    leaders = grouped.groupBy("key").agg(first, F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    leaders = save(leaders.select("key", F.col("first.set").alias("leader"), F.col("first.size").alias("led"), F.col("first.component").alias("led_component")), "leaders")
+    near = f"component != led_component AND 100 * least(size, led) >= {percent} * greatest(size, led)"
+    pairs = save(grouped.join(leaders, "key").filter(near).select("set", "size", "leader", "led").distinct(), "pairs")
+    return likely_pairs(pairs, bitmaps, percent)
 
 
-def tile_links(members: DataFrame, texts: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b: nodes) that join all linked sets of `members` (key, set, size, component) that share a key."""
-    # Linked sets lie in the same or in neighbouring bands; the margin is for rounding.
+def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
+    """Likely pairs (set, leader) of sets that share a key but not their component (grouped: key, set, size, component).
+
+    With `nearest`, large groups only give each set's likeliest partner, which is
+    enough to join most of them and doesn't grow with the square of their size.
+    """
+    sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
+    sizes = save(sizes.filter(F.col("n") > (LARGE if nearest else 1)).select("key", "n"), "open-groups")
+    # Groups too large for one tile are cut into size bands: linked sets lie in the same or in neighbouring ones. The margin is for rounding.
     band = F.floor(F.log(F.col("size").cast("double")) / (math.log(100 / percent) * (1 + 1e-9)))
-    banded = members.withColumn("node", F.col("set.node")).withColumn("above", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn("band", band - F.col("above").cast("int"))
-    tile = ["key", "band", "low", "high"]
-    columns = ["key", "band", "low", "high", "part", "set", "size", "component", "above"]
-    tiles = save(cut_groups(banded, ["key", "band"]).select(columns), "tiles")
+    banded = (
+        grouped.join(sizes, "key").withColumn("node", F.col("set.node"))
+        .withColumn("above", F.explode(F.when(F.col("n") > PART, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+        .withColumn("band", F.when(F.col("n") > PART, band - F.col("above").cast("int")).otherwise(0))
+    )
+    tiles = cut_groups(banded, ["key", "band"]).select("key", "band", "low", "high", (F.col("part") == F.col("low")).alias("first"), "set", "size", "component", "above")
 
     def screen(table: pa.Table) -> pa.Table:
-        maps, size, component = folded(table["bitmap"].to_pylist()), table["size"].to_numpy(), table["component"].to_numpy()
-        allowed, kept = across(table), np.zeros(len(size), dtype=bool)
-        for i in range(len(size)):
-            others = np.flatnonzero(allowed[i] & (component != component[i]))
-            found = others[may_link(maps[i], maps[others], size[i], size[others], percent)]
-            kept[found] = True
-        return table.select(columns).filter(pa.array(kept))
-
-    def compare(table: pa.Table) -> pa.Table:
-        sets, component, allowed = [np.frombuffer(s.as_py(), dtype="u8") for s in table["shingles"]], table["component"].to_numpy().copy(), across(table)
+        maps, size, component, above, first = folded(table["bitmap"].to_pylist()), *(table[c].to_numpy() for c in ("size", "component", "above", "first"))
         found = []
-        for i in range(len(sets)):
-            for j in np.flatnonzero(allowed[i]):
-                if j > i and component[i] != component[j] and linked(sets[i], sets[j], percent):
-                    component[component == component[j]] = component[i]
-                    found.append((i, int(j)))
-        nodes, pairs = table["set"].combine_chunks().field("node").to_numpy(), np.array(found, dtype="i8").reshape(-1, 2)
-        return pa.table({"a": nodes[pairs[:, 0]], "b": nodes[pairs[:, 1]]})
-
-    likely = save(tiles.join(bitmaps, "set").groupBy(tile).applyInArrow(screen, tiles.schema), "likely-sets")
-    return likely.join(shingles_of(texts, likely), "set").groupBy(tile).applyInArrow(compare, "a long, b long")
+        for i in range(len(size)):
+            allowed = (component != component[i]) & ~(above & above[i])  # those above meet in their own band
+            if not first.all():
+                allowed &= first != first[i]
+            if not nearest:
+                allowed[:i] = False
+            others = np.flatnonzero(allowed)
+            alike = most_percent(maps[i], maps[others], size[i], size[others])
+            if nearest and len(others):
+                others, alike = others[[alike.argmax()]], alike.max(keepdims=True)
+            found += [(i, j) for j in others[alike >= percent].tolist()]
+        pairs = np.array(found, dtype="i8").reshape(-1, 2)
+        return pa.table({"set": table["set"].take(pa.array(pairs[:, 0])), "leader": table["set"].take(pa.array(pairs[:, 1]))})
+
+    found = save(tiles, "tiles").join(bitmaps, "set").groupBy("key", "band", "low", "high").applyInArrow(screen, PAIR)
+    return found.select(F.least("set", "leader").alias("set"), F.greatest("set", "leader").alias("leader")).distinct()
 
 
 def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -231,23 +249,19 @@ def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     sets = members.select("set").distinct()
     bitmaps = save(sketches.select(F.struct("node", "id").alias("set"), "bitmap").join(sets, "set", "left_semi").dropDuplicates(["set"]), "bitmaps")
 
-    n_sets, links, grouped, turn = bitmaps.count(), None, members.withColumn("component", F.col("set.node")), 0
-    while True:
-        first = F.min(F.struct(F.xxhash64("set", F.lit(turn)), "set", "size", "component")).alias("first")
-        leaders = grouped.groupBy("key").agg(first, F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-        leaders = save(leaders.select("key", F.col("first.set").alias("leader"), F.col("first.size").alias("led"), F.col("first.component").alias("led_component")), "leaders")
-        near = f"component != led_component AND 100 * least(size, led) >= {percent} * greatest(size, led)"
-        pairs = save(grouped.join(leaders, "key").filter(near).select("set", "size", "leader", "led").distinct(), "pairs")
-        found = save(true_pairs(pairs, texts, bitmaps, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        components = save(connected_components(links), "components").toDF("node", "component")
-        grouped = save(members.withColumn("node", F.col("set.node")).join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
-        turn += 1
-        if found.count() <= WORTH_A_ROUND * n_sets:
-            break
-    links = links.unionByName(save(tile_links(grouped, texts, bitmaps, percent), "links"))
-
-    components = save(connected_components(links), "components").toDF("node", "component")
+    n_sets, links, grouped = bitmaps.count(), None, members.withColumn("component", F.col("set.node"))
+    for step in ("leaders", "nearest", "all"):
+        for turn in count():
+            likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest")
+            found = save(true_links(save(likely, "likely-pairs"), texts, percent), "links")
+            links = found if links is None else links.unionByName(found)
+            components = save(connected_components(links), "components").toDF("node", "component")
+            if step == "all":
+                break
+            grouped = save(members.withColumn("node", F.col("set.node")).join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")
+            if found.count() <= WORTH_A_ROUND * n_sets:
+                break
+
     named = sketches.filter("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id")).join(components, "node", "left")
     named = save(named.withColumn("component", F.coalesce("component", "node")), "named")
     lowest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -39,6 +39,8 @@ def edited(rng, words, times):
 @pytest.mark.parametrize("part", [4, 256])
 def test_links_equal_all_pairs(spark, monkeypatch, part):
     monkeypatch.setattr(groups, "PART", part)
+    monkeypatch.setattr(jaccard, "PART", part)
+    monkeypatch.setattr(jaccard, "LARGE", part)
     rng = random.Random(part)
     vocabulary = [f"w{i}" for i in range(500)]
     passage = rng.choices(vocabulary, k=60)
