@@ -19,10 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm import words
+from shoplytics.llm.groups import bit_map, in_map
 from shoplytics.llm.tables import row_id, save, text_or_empty
 
 #: In shorter lines one word is more than a fifth, too large a difference for a near copy.
@@ -106,31 +108,36 @@ def line_places(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(emit, "id long, place int, digest long, halves array<long>")
 
 
-def long_lines(texts: DataFrame) -> DataFrame:
-    """(first: id and place, digest, line) for each line of at least NEAR_WORDS words."""
+def long_lines(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(first: id and place, digest, line) for each of the `wanted` lines (first, digest)."""
+    marks = bit_map(wanted.select(F.col("digest").bitwiseXOR(F.col("first.id")).alias("id")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, ends in words.blocks(batch["text"]):
                 text, place, offsets = lines_of(data, ends)
                 hashes, at = words.hash_words(data, offsets)
-                kept = np.flatnonzero(np.diff(at) >= NEAR_WORDS)
+                ids, digest = batch["id"].take(pa.array(text + first)), WordRuns(hashes).digests(at[:-1], at[1:])
+                kept = np.flatnonzero((np.diff(at) >= NEAR_WORDS) & in_map(digest ^ ids.to_numpy(), marks))
                 lines = pa.StringArray.from_buffers(len(text), pa.py_buffer(offsets.astype("i4")), pa.py_buffer(data))
-                where = pa.StructArray.from_arrays([batch["id"].take(pa.array(text[kept] + first)), pa.array(place[kept].astype("i4"))], ["id", "place"])
-                digest = pa.array(WordRuns(hashes).digests(at[kept], at[kept + 1]))
-                yield pa.RecordBatch.from_arrays([where, digest, lines.take(pa.array(kept))], ["first", "digest", "line"])
+                where = pa.StructArray.from_arrays([ids.take(pa.array(kept)), pa.array(place[kept].astype("i4"))], ["id", "place"])
+                yield pa.RecordBatch.from_arrays([where, pa.array(digest[kept]), lines.take(pa.array(kept))], ["first", "digest", "line"])
 
-    return texts.mapInArrow(emit, "first struct<id:long,place:int>, digest long, line string")
+    # The map lets a few others pass.
+    return texts.mapInArrow(emit, "first struct<id:long,place:int>, digest long, line string").join(wanted, ["first", "digest"], "left_semi")
 
 
-def deletion_keys(lines: DataFrame) -> DataFrame:
-    """(first, digest, key, kind) for each key of each line."""
+def deletion_keys(lines: DataFrame, shared: np.ndarray | None = None) -> DataFrame:
+    """(first, digest, key, kind) for each key of each line, or for those in the bit map `shared`."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, ends in words.blocks(batch["line"]):
                 hashes, at = words.hash_words(data, ends)
                 line, key, kind = WordRuns(hashes).without_one(at[:-1], at[1:])
+                if shared is not None:
+                    kept = in_map(key, shared)
+                    line, key, kind = line[kept], key[kept], kind[kept]
                 rows = pa.array(line + first)
                 columns = [batch["first"].take(rows), batch["digest"].take(rows), pa.array(key), pa.array(kind.astype("i4"))]
                 yield pa.RecordBatch.from_arrays(columns, ["first", "digest", "key", "kind"])
@@ -138,6 +145,21 @@ def deletion_keys(lines: DataFrame) -> DataFrame:
     return lines.select("first", "digest", "line").mapInArrow(emit, "first struct<id:long,place:int>, digest long, key long, kind int")
 
 
+def sharing_a_half(firsts: DataFrame) -> DataFrame:
+    """(digest) of distinct lines that have a half in common with another."""
+    common = firsts.select(F.explode("halves").alias("id")).groupBy("id").agg(F.count("*").alias("n")).filter("n > 1").select("id")
+    common = save(common, "shared-halves")
+    marks = bit_map(common)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, key = pc.list_parent_indices(batch["halves"]), batch["halves"].flatten()
+            kept = pa.array(in_map(key.to_numpy(), marks))
+            yield pa.RecordBatch.from_arrays([batch["digest"].take(row.filter(kept)), key.filter(kept)], ["digest", "id"])
+
+    return firsts.select("digest", "halves").mapInArrow(pick, "digest long, id long").join(common, "id", "left_semi").select("digest").distinct()
+
+
 def within_one_word(a: str, b: str) -> bool:
     """Whether two lines are equal but for one word put in, left out or replaced."""
     x, y = (line.encode().translate(SPACED).split() for line in (a, b))
@@ -150,12 +172,12 @@ def earlier_neighbours(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
     `firsts` has where each distinct line occurs first, and its halves.
     """
-    halves = firsts.select("digest", F.explode("halves").alias("key"))
-    common = halves.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a < b").select("key")
-    candidates = save(halves.join(save(common, "shared-halves"), "key", "left_semi").select("digest").distinct(), "candidates")
+    candidates = save(sharing_a_half(firsts), "candidates")
     wanted = save(firsts.join(candidates, "digest", "left_semi").select("first", "digest"), "wanted-lines")
-    lines = save(long_lines(texts).join(wanted, ["first", "digest"], "left_semi"), "candidate-lines")
-    keys = save(deletion_keys(lines), "line-keys")
+    lines = save(long_lines(texts, wanted), "candidate-lines")
+    # Few keys occur twice. Bare keys are counted first, so that the rest never travels with its line's place.
+    repeated = deletion_keys(lines).groupBy(F.col("key").alias("id")).agg(F.count("*").alias("n")).filter("n > 1").select("id")
+    keys = save(deletion_keys(lines, bit_map(save(repeated, "repeated-keys"))), "line-keys")
     # Each line meets one other a key, so a line with thousands of variants costs as many comparisons, not their square.
     leaders = keys.groupBy("key").agg(
         F.min(F.when(F.col("kind") == WHOLE, F.col("first"))).alias("whole"),
