@@ -110,8 +110,10 @@ def scan(docs: DataFrame, findings: DataFrame, path: str = "source", least: floa
 
     Null texts hold none; repeated rows are reported each; other columns than
     doc_id, text and `path` are ignored; an empty table gives an empty result.
-    `findings` needs examples of both kinds.
+    Without findings of secrets nothing is reported.
     """
+    if findings.filter("secret = 1").isEmpty():
+        return docs.limit(0).select("doc_id", F.lit(0).alias("place"), F.lit("").alias("value"), F.lit(0.0).alias("probability"))
     known_words = dictionary(docs)
     rows, _ = described(candidates(docs, path), known_words)
     scored = train(findings, known_words).transform(rows)
