@@ -15,6 +15,9 @@
    every two similar texts that share a bucket are linked, directly or through
    others. An upper bound of the similarity spares most exact comparisons.
 4. Linked texts form classes.
+
+A text is known by a 64-bit number that its copies share, and worked on once: at the
+row with the lowest id.
 """
 
 from __future__ import annotations
@@ -23,24 +26,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.llm import words
 from shoplytics.llm.components import connected_components
+from shoplytics.llm.groups import bit_map, cut_groups, in_map
 from shoplytics.llm.tables import keep_rows, row_id, save, text_or_empty
 
 SAMPLES, ROWS = 64, 4
 #: How many leaders each bucket gets before the rest is compared.
 ROUNDS = 2
-#: Texts of a bucket that are compared at once, on average; larger buckets are spread over tasks.
-PART = 256
 #: Slots of the summed weights that bound a similarity from above.
 BOUND_SLOTS = 512
 #: Slots of the document frequencies and of the random values, both 2^16.
 SLOT_BITS = 16
-#: Size of the bit map of texts to compare, in words of 64 bits.
-MAP_WORDS = 1 << 18
+#: A text and the row that stands for it.
+TEXT = "struct<node:long,id:long>"
 
 
 def inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -118,42 +120,33 @@ def bucketed(texts: DataFrame, idf: np.ndarray) -> DataFrame:
                 hashes, at = words.hash_words(data, ends)
                 for a, b in zip(at[:-1], at[1:], strict=True):
                     out.append(sampler.buckets(*weighted_shingles(hashes[a:b], idf)) if b > a else [])
-            columns = [batch["doc_id"], batch["id"], batch["digest"], pa.array(out, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "id", "digest", "buckets"])
-
-    return texts.mapInArrow(draw, "doc_id long, id long, digest string, buckets array<long>")
-
+            columns = [batch["doc_id"], batch["id"], batch["node"], pa.array(out, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "id", "node", "buckets"])
 
-def bit_map(ids: DataFrame) -> np.ndarray:
-    """A map of fixed size with the bit of each id set; other ids may share a bit."""
-    word = F.shiftright("id", 6).bitwiseAND(F.lit(MAP_WORDS - 1))
-    bit = F.expr("shiftleft(1L, CAST(id & 63 AS INT))")
-    found = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toArrow()  # at most one row per word
-    bits = np.zeros(MAP_WORDS, dtype="i8")
-    bits[found["word"].to_numpy()] = found["bits"].to_numpy()
-    return bits
+    return texts.mapInArrow(draw, "doc_id long, id long, node long, buckets array<long>")
 
 
-def vectors_of(texts: DataFrame, idf: np.ndarray, wanted: np.ndarray) -> DataFrame:
-    """(id, shingles, weights): the weighted shingles as packed arrays, for ids in the bit map `wanted`.
+def vectors_of(texts: DataFrame, idf: np.ndarray, members: DataFrame) -> DataFrame:
+    """(text, shingles, weights): the weighted shingles of each member's text as packed arrays.
 
-    Few texts have a candidate, and the map picks them where they are read, so no
-    text is shuffled. Texts that only share a bit with one are weighed in vain.
+    Few texts have a candidate, and a bit map picks them where they are read, so no
+    text is shuffled. Rows that only share a bit with one are weighed in vain.
     """
+    wanted = bit_map(members.select(F.col("text.node").bitwiseXOR(F.col("text.id")).alias("id")))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"].to_numpy()
-            batch = batch.filter(pa.array((wanted[(ids >> 6) & (MAP_WORDS - 1)] >> (ids & 63) & 1).astype(bool)))
+            batch = batch.filter(pa.array(in_map(batch["node"].to_numpy() ^ batch["id"].to_numpy(), wanted)))
             out = []
             for _, data, ends in words.blocks(batch["text"]):
                 hashes, at = words.hash_words(data, ends)
                 out += [weighted_shingles(hashes[a:b], idf) for a, b in zip(at[:-1], at[1:], strict=True)]
             # Half of each hash tells the shingles of two texts apart.
             packed = [pa.array(v, pa.binary()) for v in ([(h >> np.uint64(32)).astype("u4").tobytes() for h, _ in out], [w.tobytes() for _, w in out])]
-            yield pa.RecordBatch.from_arrays([batch["id"], *packed], ["id", "shingles", "weights"])
+            text = pa.StructArray.from_arrays([batch["node"], batch["id"]], ["node", "id"])
+            yield pa.RecordBatch.from_arrays([text, *packed], ["text", "shingles", "weights"])
 
-    return texts.select("id", "text").mapInArrow(weigh, "id long, shingles binary, weights binary")
+    return texts.select("node", "id", "text").mapInArrow(weigh, f"text {TEXT}, shingles binary, weights binary")
 
 
 def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -165,7 +158,7 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (id, leader) whose weighted Jaccard similarity reaches the threshold."""
+    """Links (a, b: nodes) between the pairs (text, leader) whose weighted Jaccard similarity reaches the threshold."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,12 +167,12 @@ def similar(pairs: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame
                 for name, kind in (("shingles", "u4"), ("weights", "f4"), ("l_shingles", "u4"), ("l_weights", "f4"))
             ]
             close = [weighted_jaccard((a, b), (c, d)) >= threshold for a, b, c, d in zip(*sides, strict=True)]
-            yield batch.select(["id", "leader"]).filter(pa.array(close, pa.bool_()))
+            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
     leaders = vectors.toDF("leader", "l_shingles", "l_weights")
-    return pairs.join(vectors, "id").join(leaders, "leader").select(
-        "id", "leader", "shingles", "weights", "l_shingles", "l_weights"
-    ).mapInArrow(verify, "id long, leader long")
+    return pairs.join(vectors, "text").join(leaders, "leader").select(
+        F.col("text.node").alias("a"), F.col("leader.node").alias("b"), "shingles", "weights", "l_shingles", "l_weights"
+    ).mapInArrow(verify, "a long, b long")
 
 
 def close_pairs(vectors: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray, sides: np.ndarray | None, threshold: float) -> Iterator[tuple[int, int]]:
@@ -204,80 +197,80 @@ def close_pairs(vectors: list[tuple[np.ndarray, np.ndarray]], groups: np.ndarray
 
 
 def remaining_links(grouped: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
-    """Links (id, leader) between all similar texts that share a bucket but no component (grouped: bucket, id, component).
+    """Links (a, b: nodes) between all similar texts that share a bucket but no component (grouped: bucket, text, component).
 
-    A large bucket is cut into parts, and each two parts meet in a task of their own.
+    A large bucket is cut into parts, and each two parts of different components meet in a task of their own.
     """
-    sizes = grouped.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    parts = sizes.filter("low < high").select("bucket", F.ceil(F.col("n") / PART).cast("int").alias("parts"))
-    spread = (
-        grouped.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "component")
-    )
+    spread = cut_groups(grouped.withColumn("node", F.col("text.node")), ["bucket"])
+    spread = spread.select("bucket", "low", "high", (F.col("part") == F.col("low")).alias("first"), "node", "text", "component")
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, part = table["id"].to_numpy(), table["part"].to_numpy()
+        nodes, first = table["node"].to_numpy(), table["first"].to_numpy()
         both = [[np.frombuffer(v.as_py(), dtype=kind) for v in table[name]] for name, kind in (("shingles", "u4"), ("weights", "f4"))]
-        sides = part if table["low"][0] != table["high"][0] else None
-        found = np.array(list(close_pairs(list(zip(*both, strict=True)), table["component"].to_numpy(), sides, threshold)), dtype="i8").reshape(-1, 2)
-        return pa.table({"id": ids[found[:, 0]], "leader": ids[found[:, 1]]})
+        found = np.array(list(close_pairs(list(zip(*both, strict=True)), table["component"].to_numpy(), None if first.all() else first, threshold)), dtype="i8").reshape(-1, 2)
+        return pa.table({"a": nodes[found[:, 0]], "b": nodes[found[:, 1]]})
 
-    return save(spread, "parts").join(vectors, "id").groupBy("bucket", "low", "high").applyInArrow(compare, "id long, leader long")
+    return save(spread, "parts").join(vectors, "text").groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
-    """Components (node, component) of similar texts among those that share a bucket (members: bucket, id)."""
-    vectors = save(vectors_of(texts, idf, bit_map(members)), "vectors")
-    links, grouped = None, members.withColumn("component", F.col("id"))
+    """Components (node, component) of similar texts among those that share a bucket (members: bucket, text)."""
+    vectors = save(vectors_of(texts, idf, members), "vectors")
+    links, grouped = None, members.withColumn("component", F.col("text.node"))
     for turn in range(ROUNDS):
         leaders = (
             grouped.groupBy("bucket")
-            .agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component")).alias("first"),
+            .agg(F.min(F.struct(F.xxhash64("text", F.lit(turn)), "text", "component")).alias("first"),
                  F.min("component").alias("low"), F.max("component").alias("high"))
             .filter("low < high")
-            .select("bucket", F.col("first.id").alias("leader"), F.col("first.component").alias("led"))
+            .select("bucket", F.col("first.text").alias("leader"), F.col("first.component").alias("led"))
         )
         leaders = save(leaders, "leaders")
-        pairs = save(grouped.join(leaders, "bucket").filter("component != led").select("id", "leader").distinct(), "pairs")
+        pairs = save(grouped.join(leaders, "bucket").filter("component != led").select("text", "leader").distinct(), "pairs")
         found = save(similar(pairs, vectors, threshold), "links")
         links = found if links is None else links.unionByName(found)
-        groups = save(connected_components(links.toDF("a", "b")), "components").toDF("id", "component")
-        grouped = save(members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "grouped")
-    links = links.unionByName(save(remaining_links(grouped, vectors, threshold), "links"))
-    return connected_components(links.toDF("a", "b"))
+        groups = save(connected_components(links), "components")
+        grouped = members.withColumn("node", F.col("text.node")).join(groups, "node", "left")
+        grouped = save(grouped.select("bucket", "text", F.coalesce("component", "node").alias("component")), "grouped")
+    return connected_components(links.unionByName(save(remaining_links(grouped, vectors, threshold), "links")))
+
+
+def text_node(text: Column) -> Column:
+    """The number that stands for a text and all its copies."""
+    return F.xxhash64(F.md5(text.cast("binary")))
 
 
 def classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The near-duplicate class of every document.
 
     Returns one row per input row: doc_id, class_id (the smallest id in the
-    class), kept (whether this row stands for its class), id and digest (of the
+    class), kept (whether this row stands for its class), id and node (of the
     text). Documents with the same text (null counts as empty) are in one class;
     so are those linked by a similarity of at least `threshold`, directly or
     through others. A text without words is only like its exact copies. Rows
     without doc_id get a negative id from their text. Rows that repeat a doc_id
-    are judged by their own texts. Other columns are ignored; an empty table
-    gives an empty result.
+    are judged by their own texts; two classes may then have the same class_id, and
+    each keeps a row. Other columns are ignored; an empty table gives an empty result.
     """
     text = text_or_empty(F.col("text"))
-    texts = docs.select(F.col("doc_id").cast("long"), row_id(F.col("doc_id"), text).alias("id"), F.md5(text.cast("binary")).alias("digest"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), row_id(F.col("doc_id"), text).alias("id"), text_node(text).alias("node"), text.alias("text"))
     idf = inverse_frequencies(texts)
     drawn = save(bucketed(texts, idf), "buckets")
-    firsts = save(drawn.groupBy("digest").agg(F.min("id").alias("id")), "texts")
-    entries = save(drawn.join(firsts, ["id", "digest"], "left_semi").select("id", F.explode("buckets").alias("bucket")).distinct(), "entries")
+    firsts = save(drawn.groupBy("node").agg(F.min("id").alias("id")), "texts")
+    entries = drawn.join(firsts, ["id", "node"], "left_semi").select(F.struct("node", "id").alias("text"), F.explode("buckets").alias("bucket"))
+    entries = save(entries.distinct(), "entries")
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1").select("bucket")
-    members = save(entries.join(shared, "bucket", "left_semi"), "members")
-    groups = links_between(texts, members, idf, threshold)
-    named = firsts.join(groups.toDF("id", "component"), "id", "left").withColumn("class_id", F.coalesce("component", "id"))
-    named = save(named.select("digest", "class_id"), "classes")
-    return drawn.drop("buckets").join(named, "digest").select(
-        "doc_id", "class_id", (F.col("id") == F.col("class_id")).alias("kept"), "id", "digest"
+    groups = links_between(texts, save(entries.join(shared, "bucket", "left_semi"), "members"), idf, threshold)
+    named = save(firsts.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "grouped-texts")
+    lowest = named.groupBy("component").agg(F.min(F.struct("id", "node")).alias("first"))
+    named = save(named.join(lowest, "component").select("node", "first"), "classes")
+    return drawn.drop("buckets").join(named, "node").select(
+        "doc_id", F.col("first.id").alias("class_id"), (F.struct("id", "node") == F.col("first")).alias("kept"), "id", "node"
     )
 
 
 def distinct_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One document of each class, with all its columns: the one with the smallest doc_id."""
-    chosen = classes(docs, threshold).filter("kept").select("id", "digest")
+    chosen = classes(docs, threshold).filter("kept").select("id", "node")
     text = text_or_empty(F.col("text"))
-    return keep_rows(docs, chosen, {"id": row_id(F.col("doc_id"), text), "digest": F.md5(text.cast("binary"))})
+    return keep_rows(docs, chosen, {"id": row_id(F.col("doc_id"), text), "node": text_node(text)})

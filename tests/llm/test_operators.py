@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
-    components, exact, fingerprints, lines, mixing, near_duplicates, packing, secret_scans, substrings, toxicity, warc, words,
+    components, exact, fingerprints, groups, lines, mixing, near_duplicates, packing, secret_scans, substrings, toxicity, warc, words,
 )
 from shoplytics.llm.tables import new_folder
 
@@ -79,16 +79,50 @@ def test_all_near_duplicates_of_a_bucket_are_linked(spark, monkeypatch):
     # Every text is a near duplicate of one other only, and all lie in one bucket that is cut into parts.
     import numpy as np
 
-    monkeypatch.setattr(near_duplicates, "PART", 16)
+    monkeypatch.setattr(groups, "PART", 16)
     template = [f"t{i}" for i in range(60)]
-    rows = [(i, " ".join([*template, *(f"p{i // 2}w{k}" for k in range(30)), f"x{i}"])) for i in range(40)]
-    texts = spark.createDataFrame(rows, "id long, text string")
-    members = texts.select(F.lit(1).cast("long").alias("bucket"), "id")
+    rows = [(i, i, " ".join([*template, *(f"p{i // 2}w{k}" for k in range(30)), f"x{i}"])) for i in range(40)]
+    texts = spark.createDataFrame(rows, "node long, id long, text string")
+    members = texts.select(F.lit(1).cast("long").alias("bucket"), F.struct("node", "id").alias("text"))
     idf = np.ones(1 << near_duplicates.SLOT_BITS, dtype="f4")
     found = {r.node: r.component for r in near_duplicates.links_between(texts, members, idf, 0.8).collect()}
     assert found == {i: i - i % 2 for i in range(40)}
 
 
+def test_a_repeated_id_loses_no_text(spark):
+    other = prose(90)
+    docs = spark.createDataFrame([(3, BASE), (9, EDITED), (9, other), (9, other), (12, prose(50))], "doc_id long, text string")
+    kept = near_duplicates.distinct_documents(docs).collect()
+    assert sorted(r.doc_id for r in kept) == [3, 9, 12]
+    assert {r.text for r in kept if r.doc_id == 9} == {other}
+
+
+def test_near_duplicates_of_all_pairs_are_found(spark):
+    # Made-up texts with a few words changed; pairs count from a weighted similarity of 0.8 on.
+    import pyarrow as pa
+
+    texts = []
+    for _ in range(500):
+        base = prose(RANDOM.choice([60, 120, 300])).split()
+        for edits in (0, 1, 2):
+            copy = list(base)
+            for _ in range(edits):
+                copy[RANDOM.randrange(len(copy))] = f"n{RANDOM.randrange(10**6)}"
+            texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    idf = near_duplicates.inverse_frequencies(docs)
+    vectors = []
+    for _, data, ends in words.blocks(pa.array(texts)):
+        hashes, at = words.hash_words(data, ends)
+        vectors += [near_duplicates.weighted_shingles(hashes[a:b], idf) for a, b in zip(at[:-1], at[1:], strict=True)]
+    # Texts of different origin share no shingle to speak of, so pairs of the same origin are all pairs.
+    pairs = [(i, j) for k in range(0, len(texts), 3) for i, j in ((k, k + 1), (k, k + 2), (k + 1, k + 2)) if near_duplicates.weighted_jaccard(vectors[i], vectors[j]) >= 0.8]
+    found = {r.doc_id: r.class_id for r in near_duplicates.classes(docs).collect()}
+    assert len(pairs) > 500
+    assert sum(found[i] == found[j] for i, j in pairs) >= 0.99 * len(pairs)
+    assert all(i // 3 == c // 3 for i, c in found.items())
+
+
 def test_sampled_buckets_follow_similarity():
     import numpy as np
 
