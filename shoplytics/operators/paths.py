@@ -47,17 +47,16 @@ def conversion_funnel(
     A session reaches a step if it has any view of it, in any order.
     """
     chosen = chosen_sessions(sessions, session_range, utm_source, utm_campaign).select(SID)
-    pv = pageviews.join(chosen, SID, "left_semi")
     url = F.col(URL)
     steps = [
         ("to_products", url == "/products"),
         ("to_product_page", url.isin(list(product_pages))),
         *[(name, url.isin(list(urls))) for name, urls in CHECKOUT_STEPS],
     ]
-    per_session = pv.groupBy(SID).agg(
+    per_session = pageviews.groupBy(SID).agg(
         F.min_by(URL, PVID).alias("landing_page"),
         *[F.max(cond.cast("int")).alias(name) for name, cond in steps],
-    )
+    ).join(chosen, SID)
     out = per_session.groupBy("landing_page").agg(
         F.count(SID).alias("sessions"), *[F.count_if(F.col(n) == 1).alias(n) for n, _ in steps]
     )
@@ -88,7 +87,6 @@ def product_funnel(
     step_urls = [u for _, urls in CHECKOUT_STEPS for u in urls]
     last_step = (
         pageviews.filter(F.col(URL).isin(step_urls))
-        .join(seen.select(SID).distinct(), SID, "left_semi")
         .groupBy(SID)
         .agg(
             *[
@@ -113,13 +111,15 @@ def common_paths_before_purchase(pageviews: DataFrame, orders: DataFrame, k: int
 
     -> rank, path, sessions. A path joins the session's URLs in id order
     with ' > ' (a null URL as the empty string). Only ordering sessions are
-    assembled, and the top k is taken per partition before the final merge.
+    assembled, and the top k is taken per partition before the final merge. The
+    grouping key differs from the join's on purpose: adaptive execution can then
+    split a crawler's views over tasks, which drop them.
     """
     buyers = orders.select(SID).distinct()
     views = pageviews.join(buyers, SID, "left_semi").select(
         SID, F.struct(F.col(PVID).alias("id"), F.coalesce(F.col(URL), F.lit("")).alias("url")).alias("v")
     )
-    paths = views.groupBy(SID).agg(
+    paths = views.groupBy(F.struct(SID).alias(SID)).agg(
         F.concat_ws(" > ", F.transform(F.array_sort(F.collect_set("v")), lambda x: x["url"])).alias("path")
     )
     counts = paths.groupBy("path").agg(F.count(SID).alias("sessions"))

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exprs import TimeRange, ts
-from shoplytics.functions.sequences import next_in_group
 
 SID = "website_session_id"
 PVID = "website_pageview_id"
@@ -203,14 +202,14 @@ def variant_exposures(
 ) -> DataFrame:
     """The test variants each chosen session saw, at any time.
 
-    -> website_session_id, url, first_pvid (lowest exposure id at or above `min_pvid`)
+    -> website_session_id, url, first_pvid (lowest exposure id at or above `min_pvid`).
+    Views are folded to one row per session and variant before the join.
     """
     chosen = chosen_sessions(sessions, session_range, utm_source, utm_campaign).select(SID)
     pv = pageviews.filter(F.col(URL).isin(list(urls)))
     if min_pvid is not None:
         pv = pv.filter(F.col(PVID) >= (min_pvid if isinstance(min_pvid, Column) else F.lit(min_pvid)))
-    pv = pv.join(chosen, SID, "left_semi")
-    return pv.groupBy(SID, F.col(URL).alias("url")).agg(F.min(PVID).alias("first_pvid"))
+    return pv.groupBy(SID, F.col(URL).alias("url")).agg(F.min(PVID).alias("first_pvid")).join(chosen, SID)
 
 
 def channel_group(search_referers: Sequence[str] = SEARCH_REFERERS) -> Column:
@@ -274,19 +273,18 @@ def next_pageview(anchors: DataFrame, pageviews: DataFrame) -> DataFrame:
 
     -> time_period, website_session_id, min_next_pageview_id, next_pageview_url
 
-    The search covers the session's whole history (any time, any URL). Each view
-    is linked to its successor within ranges of ids, so a very long session is
-    spread over tasks; the anchors then pick their row by session and id.
+    The search covers the session's whole history (any time, any URL), but only
+    views of sessions with an anchor are looked at. Period and session are grouped
+    as one key: the join's partitioning by session doesn't serve that, so each task
+    folds its views before they are shuffled once more, and adaptive execution may
+    split a very long session over several tasks.
     """
     first_anchor = anchors.groupBy("time_period", SID).agg(F.min(PVID).alias("anchor_pvid"))
-    views = pageviews.withColumn("_c", pageview_chunk()).groupBy(SID, "_c", PVID).agg(F.min(URL).alias(URL))
-    linked = next_in_group(views, SID, PVID, F.col("_c"), [URL]).select(
-        SID, F.col(PVID).alias("anchor_pvid"), F.col(f"next_{PVID}").alias("min_next_pageview_id"),
-        F.col(f"next_{URL}").alias("next_pageview_url"),
-    )
-    return first_anchor.join(linked, [SID, "anchor_pvid"], "left").select(
-        "time_period", SID, "min_next_pageview_id", "next_pageview_url"
-    )
+    # The anchor view itself is kept, so that sessions without a later view have a row too.
+    views = pageviews.select(SID, PVID, URL).join(first_anchor, SID).filter(F.col(PVID) >= F.col("anchor_pvid"))
+    later = F.when(F.col(PVID) > F.col("anchor_pvid"), F.struct(PVID, URL))
+    found = views.groupBy(F.struct("time_period", SID).alias("anchor")).agg(F.min(later).alias("view"))
+    return found.select("anchor.*", F.col(f"view.{PVID}").alias("min_next_pageview_id"), F.col(f"view.{URL}").alias("next_pageview_url"))
 
 
 def click_through_sessions(next_views: DataFrame) -> DataFrame:

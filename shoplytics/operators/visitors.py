@@ -1,4 +1,4 @@
-"""Visitors over time, and the search phrases that brought them."""
+"""Visitors over time, what they buy, and the phrases and ads that brought them."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from shoplytics.functions.exprs import money_ratio, ratio
 from shoplytics.operators.products import MONEY_SUM
-from shoplytics.operators.sessions import SID, channel_group, distinct_orders, sessions_with_orders
+from shoplytics.operators.sessions import SID, channel_group, distinct_orders, session_orders, sessions_with_orders
 
 NET_SUM = DecimalType(23, 2)
 
@@ -99,3 +99,68 @@ def visitor_cohort_value(sessions: DataFrame, orders: DataFrame, refunds: DataFr
     so_far = Window.partitionBy("cohort_month", "channel_group").orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
     value = F.sum("net_revenue_usd").over(so_far).cast(NET_SUM)
     return filled.withColumn("value_per_visitor", money_ratio(value, "visitors"))
+
+
+def visitor_profiles(sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """One row per visitor seen in sessions or orders.
+
+    -> user_id, first_seen_at, last_seen_at, first_channel_group, sessions, orders,
+       last_order_at, revenue_usd, refunded_usd, product_ids
+
+    Sessions and orders are each folded to one row per visitor before they meet.
+    """
+    first = F.struct("created_at", SID, channel_group().alias("channel_group"))
+    visits = sessions.groupBy("user_id").agg(
+        F.min(first).alias("first"), F.max("created_at").alias("last_visit_at"), F.count(SID).alias("sessions")
+    )
+    refunded = refunds.groupBy("order_id").agg(F.sum("refund_amount_usd").alias("refunded"))
+    products = items.groupBy("order_id").agg(F.collect_set("product_id").alias("products"))
+    bought = (
+        distinct_orders(orders.select("order_id", "user_id", "created_at", "price_usd"))
+        .join(refunded, "order_id", "left").join(products, "order_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count("order_id").alias("orders"), F.min("created_at").alias("first_order_at"), F.max("created_at").alias("last_order_at"),
+            F.sum("price_usd").alias("revenue"), F.sum("refunded").alias("refunded"), F.flatten(F.collect_set("products")).alias("products"),
+        )
+    )
+    money = lambda c: F.coalesce(F.col(c), F.lit(0)).cast(MONEY_SUM)
+    return visits.join(bought, "user_id", "full").select(
+        "user_id",
+        F.least("first.created_at", "first_order_at").alias("first_seen_at"),
+        F.greatest("last_visit_at", "last_order_at").alias("last_seen_at"),
+        F.col("first.channel_group").alias("first_channel_group"),
+        F.coalesce("sessions", F.lit(0)).cast("bigint").alias("sessions"),
+        F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        "last_order_at",
+        money("revenue").alias("revenue_usd"),
+        money("refunded").alias("refunded_usd"),
+        F.sort_array(F.array_distinct(F.coalesce("products", F.array().cast("array<bigint>")))).alias("product_ids"),
+    )
+
+
+def paid_traffic_halo(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Direct sessions per month, and those of visitors whom a paid ad had brought before.
+
+    -> yr, mon, direct_sessions, after_paid_sessions, after_paid_share,
+       direct_revenue_usd, after_paid_revenue_usd
+
+    Only each visitor's first paid session matters, so sessions are never compared
+    with each other.
+    """
+    when = F.struct("created_at", SID)
+    paid = sessions.filter("utm_source IS NOT NULL").groupBy("user_id").agg(F.min(when).alias("first_paid"))
+    direct = sessions.filter(channel_group() == "direct_type_in").select(SID, "user_id", "created_at")
+    revenue = session_orders(orders).select(SID, "revenue_usd")
+    after_paid = F.coalesce(F.col("first_paid") < when, F.lit(False))
+    money = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
+    out = direct.join(paid, "user_id", "left").withColumn("after_paid", after_paid).join(revenue, SID, "left").groupBy(
+        F.year("created_at").alias("yr"), F.month("created_at").alias("mon")
+    ).agg(
+        F.count(SID).alias("direct_sessions"),
+        F.count_if("after_paid").alias("after_paid_sessions"),
+        money("revenue_usd").alias("direct_revenue_usd"),
+        money(F.when(F.col("after_paid"), F.col("revenue_usd"))).alias("after_paid_revenue_usd"),
+    )
+    share = ratio("after_paid_sessions", "direct_sessions").alias("after_paid_share")
+    return out.select("yr", "mon", "direct_sessions", "after_paid_sessions", share, "direct_revenue_usd", "after_paid_revenue_usd")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import approx, models, paths, quality, stats
+from shoplytics.operators import approx, capacity, models, paths, quality, refunds, stats
 from shoplytics.operators import channels as C
 from shoplytics.operators import products as P
 from shoplytics.operators import sessions as S
@@ -311,3 +311,22 @@ def search_phrase_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_cohort_value(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return visitors.visitor_cohort_value(t.sessions, t.orders, t.refunds)
+
+
+def refund_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return refunds.refund_survival(t.items, t.refunds)
+
+
+def concurrent_sessions_peak(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity.concurrent_sessions_peak(load_tables(spark, data_dir).pageviews)
+
+
+def paid_traffic_halo(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return visitors.paid_traffic_halo(t.sessions, t.orders)
+
+
+def bootstrap_revenue_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = load_tables(spark, data_dir)
+    return stats.bootstrap_revenue_interval(t.sessions, t.orders)

@@ -15,6 +15,7 @@ the reported grain inside `foreachBatch`, overwriting the result each batch.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,3 +272,44 @@ def stream_refund_watch(spark: SparkSession, data_dir: str, out_dir: str | None
         _overwrite_each_batch(f"{root}/result", rollup)
     ))
     return _latest(spark, f"{root}/result")
+
+
+def abandoned_carts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, wait: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Live list of visits that left a cart without ordering -> website_session_id, user_id, cart_at.
+
+    A cart view is abandoned if no order of its session follows within `wait`;
+    until then it is open. Pageviews and orders may arrive in any order. State is
+    kept per session and day, so a crawler's views don't gather in one row, and each
+    batch writes only the rows that it changed. An order also goes to the day on which
+    the views it may settle began.
+    """
+    _use_rocksdb(spark)
+    root, ck = _dirs(spark, "abandoned_carts", out_dir, data_dir)
+    span = F.expr(f"INTERVAL '{wait.total_seconds():.6f}' SECOND")
+    none = F.lit(None).cast("timestamp_ntz")
+    row = lambda sid, day, cart_at, order_at, seen_at: F.struct(sid.alias(SID), day.alias("day"), cart_at.alias("cart_at"), order_at.alias("order_at"), seen_at.alias("seen_at"))
+    at = F.col("created_at")
+
+    # Every view moves the clock, which is one row of its own.
+    clock = row(F.lit(None).cast("bigint"), F.lit(None).cast("date"), none, none, at)
+    in_cart = row(F.col(SID), F.to_date(at), at, none, none)
+    views = read_stream(spark, data_dir, "website_pageviews").select(
+        F.inline(F.when(F.col(URL) == "/cart", F.array(clock, in_cart)).otherwise(F.array(clock)))
+    )
+    days = F.sequence(F.to_date(at - span), F.to_date(at))
+    orders = read_stream(spark, data_dir, "shop_orders").select(F.inline(F.transform(days, lambda day: row(F.col(SID), day, none, at, none))))
+    state = views.unionByName(orders).groupBy(SID, "day").agg(
+        F.collect_set("cart_at").alias("carts"), F.collect_set("order_at").alias("orders"), F.max("seen_at").alias("seen_at")
+    )
+    _run(state.writeStream.outputMode("update").option("checkpointLocation", ck).foreachBatch(
+        _overwrite_each_batch(f"{root}/changes", lambda batch: batch)
+    ))
+
+    newest = F.max_by(F.struct("carts", "orders", "seen_at"), "batch").alias("state")
+    current = spark.read.parquet(f"{root}/changes").groupBy(SID, "day").agg(newest).select(SID, "state.*")
+    settled = lambda cart: F.exists("orders", lambda order: (order >= cart) & (order <= cart + span))
+    left = F.array_min(F.filter("carts", lambda cart: (cart + span <= F.col("now")) & ~settled(cart)))
+    now = current.agg(F.max("seen_at")).scalar()
+    abandoned = current.withColumn("now", now).groupBy(SID).agg(F.min(left).alias("cart_at")).filter("cart_at IS NOT NULL")
+    users = read_table(spark, data_dir, "website_sessions").select(SID, "user_id")
+    return abandoned.join(users, SID, "left").select(SID, "user_id", "cart_at")
