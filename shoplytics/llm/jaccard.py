@@ -40,7 +40,10 @@ LARGE = 64
 #: Leaders are taken as long as a round links this share of the sets that share a key.
 WORTH_A_ROUND = 0.01
 SET = "struct<node:long,id:long>"
-PAIR = f"set {SET}, leader {SET}"
+#: Two sets and the component with which their pair is compared.
+PAIR = f"set {SET}, leader {SET}, home long"
+#: Pairs compared at once, on average.
+BATCH = 4096
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -156,30 +159,38 @@ def shingles_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def likely_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
-    """The `pairs` (set, size, leader, led: the leader's size) that may be linked, going by their bitmaps."""
+    """The `pairs` (set, size, leader, led: the leader's size, home) that may be linked, going by their bitmaps."""
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             maps = [folded([a, b]) for a, b in zip(batch["bitmap"].to_pylist(), batch["leader_bitmap"].to_pylist(), strict=True)]
             sizes = zip(batch["size"].to_pylist(), batch["led"].to_pylist(), strict=True)
             kept = [bool(most_percent(m[0], m[1], a, b) >= percent) for m, (a, b) in zip(maps, sizes, strict=True)]
-            yield batch.select(["set", "leader"]).filter(pa.array(kept, pa.bool_()))
+            yield batch.select(["set", "leader", "home"]).filter(pa.array(kept, pa.bool_()))
 
     both = pairs.join(bitmaps, "set").join(bitmaps.toDF("leader", "leader_bitmap"), "leader")
-    return both.select("set", "size", "bitmap", "leader", "led", "leader_bitmap").mapInArrow(screen, PAIR)
+    return both.select("set", "size", "bitmap", "leader", "led", "leader_bitmap", "home").mapInArrow(screen, PAIR)
 
 
 def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b: nodes) among `pairs` (set, leader), by exact intersection."""
+    """Links (a, b: nodes) among `pairs` (set, leader, home), by exact intersection.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            both = zip(*([np.frombuffer(v.as_py(), dtype="u8") for v in batch[c]] for c in ("shingles", "leader_shingles")), strict=True)
-            yield batch.select(["a", "b"]).filter(pa.array([linked(x, y, percent) for x, y in both], pa.bool_()))
+    A set may be in thousands of pairs. Pairs with the same home have most of their
+    sets in common, so they are compared in batches, and each set's shingles travel
+    once a batch.
+    """
+    batches = pairs.groupBy("home").agg(F.ceil(F.count("*") / BATCH).cast("int").alias("batches"))
+    dealt = save(pairs.join(batches, "home").withColumn("batch", F.pmod(F.xxhash64("leader"), F.col("batches"))).drop("batches"), "dealt-pairs")
+    sets = save(dealt.select("home", "batch", F.explode(F.array("set", "leader")).alias("set")).distinct(), "dealt-sets")
+    rows = sets.join(shingles_of(texts, sets), "set").select("home", "batch", F.col("set.node").alias("node"), "shingles")
+    wanted = dealt.select("home", "batch", F.col("set.node").alias("a"), F.col("leader.node").alias("b"))
 
-    shingles = shingles_of(texts, pairs.select("set").unionByName(pairs.select(F.col("leader").alias("set"))))
-    rows = pairs.join(shingles, "set").join(shingles.toDF("leader", "leader_shingles"), "leader")
-    return rows.select(F.col("set.node").alias("a"), F.col("leader.node").alias("b"), "shingles", "leader_shingles").mapInArrow(verify, "a long, b long")
+    def compare(wanted: pa.Table, rows: pa.Table) -> pa.Table:
+        shingles = dict(zip(rows["node"].to_pylist(), (np.frombuffer(s.as_py(), dtype="u8") for s in rows["shingles"]), strict=True))
+        close = [linked(shingles[a], shingles[b], percent) for a, b in zip(wanted["a"].to_pylist(), wanted["b"].to_pylist(), strict=True)]
+        return wanted.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+
+    return wanted.groupBy("home", "batch").cogroup(rows.groupBy("home", "batch")).applyInArrow(compare, "a long, b long")
 
 
 def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -188,7 +199,7 @@ def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int
     leaders = grouped.groupBy("key").agg(first, F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     leaders = save(leaders.select("key", F.col("first.set").alias("leader"), F.col("first.size").alias("led"), F.col("first.component").alias("led_component")), "leaders")
     near = f"component != led_component AND 100 * least(size, led) >= {percent} * greatest(size, led)"
-    pairs = save(grouped.join(leaders, "key").filter(near).select("set", "size", "leader", "led").distinct(), "pairs")
+    pairs = save(grouped.join(leaders, "key").filter(near).select("set", "size", "leader", "led", F.col("leader.node").alias("home")).distinct(), "pairs")
     return likely_pairs(pairs, bitmaps, percent)
 
 
@@ -198,8 +209,15 @@ def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bo
     With `nearest`, large groups only give each set's likeliest partner, which is
     enough to join most of them and doesn't grow with the square of their size.
     """
-    sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    sizes = save(sizes.filter(F.col("n") > (LARGE if nearest else 1)).select("key", "n"), "open-groups")
+    member = F.struct("component", "set", "size")
+    sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min(member).alias("a"), F.max(member).alias("b")).filter("a.component < b.component")
+    sizes = save(sizes.filter(F.col("n") > (LARGE if nearest else 1)), "open-groups")
+    # Two sets are a pair; they need no tile.
+    couples = sizes.filter(f"n = 2 AND 100 * least(a.size, b.size) >= {percent} * greatest(a.size, b.size)").select(
+        F.col("a.set").alias("set"), F.col("a.size").alias("size"), F.col("b.set").alias("leader"), F.col("b.size").alias("led"), F.col("a.component").alias("home")
+    )
+    couples = likely_pairs(couples.distinct(), bitmaps, percent)
+    sizes = sizes.filter("n > 2").select("key", "n")
     # Groups too large for one tile are cut into size bands: linked sets lie in the same or in neighbouring ones. The margin is for rounding.
     band = F.floor(F.log(F.col("size").cast("double")) / (math.log(100 / percent) * (1 + 1e-9)))
     banded = (
@@ -223,11 +241,13 @@ def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bo
             if nearest and len(others):
                 others, alike = others[[alike.argmax()]], alike.max(keepdims=True)
             found += [(i, j) for j in others[alike >= percent].tolist()]
-        pairs = np.array(found, dtype="i8").reshape(-1, 2)
-        return pa.table({"set": table["set"].take(pa.array(pairs[:, 0])), "leader": table["set"].take(pa.array(pairs[:, 1]))})
+        # The larger component of a pair is its home, and the leader lies in it.
+        names, which, members = np.unique(component, return_inverse=True, return_counts=True)
+        pairs = np.array([(i, j) if (members[which[i]], names[which[i]]) < (members[which[j]], names[which[j]]) else (j, i) for i, j in found], dtype="i8").reshape(-1, 2)
+        return pa.table({"set": table["set"].take(pa.array(pairs[:, 0])), "leader": table["set"].take(pa.array(pairs[:, 1])), "home": component[pairs[:, 1]]})
 
     found = save(tiles, "tiles").join(bitmaps, "set").groupBy("key", "band", "low", "high").applyInArrow(screen, PAIR)
-    return found.select(F.least("set", "leader").alias("set"), F.greatest("set", "leader").alias("leader")).distinct()
+    return found.unionByName(couples).distinct()
 
 
 def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
