@@ -18,7 +18,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -86,9 +86,9 @@ def first_shingles(shingles: np.ndarray, frequency: np.ndarray, percent: int) ->
     return shingles[np.argsort(frequency[slots(shingles)], kind="stable")[:n]]
 
 
-def bitmap(shingles: np.ndarray) -> bytes:
-    """A bit for each hashed shingle, in a map of two to four bits a shingle."""
-    bits = np.zeros(max(64, 2 << len(shingles).bit_length()), dtype="u1")
+def bitmap(shingles: np.ndarray, width: int = 2) -> bytes:
+    """A bit for each hashed shingle, in a map of `width` to twice as many bits a shingle."""
+    bits = np.zeros(max(64, width << len(shingles).bit_length()), dtype="u1")
     bits[(words.mix(shingles) & np.uint64(len(bits) - 1)).astype("i8")] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -144,18 +144,18 @@ def sharing_sets(sketches: DataFrame) -> DataFrame:
     return save(found.join(once, "key", "left_semi"), "distinct-groups")
 
 
-def shingles_of(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """(set, shingles) of the documents that stand for `sets`; a few others may be among them."""
+def packed_sets(texts: DataFrame, sets: DataFrame, pack: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """(set, packed) of the documents that stand for `sets`; a few others may be among them."""
     wanted = bit_map(sets.select("set.id"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(in_map(batch["id"].to_numpy(), wanted)))
-            found = list(shingle_sets(batch["text"]))
-            node = pa.array([node_of(s) if len(s) else None for s in found], pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([node, batch["id"]], ["node", "id"]), pa.array([s.tobytes() for s in found], pa.binary())], ["set", "shingles"])
+            rows = [(node_of(s), pack(s)) if len(s) else (None, b"") for s in shingle_sets(batch["text"])]
+            node, packed = pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.StructArray.from_arrays([node, batch["id"]], ["node", "id"]), packed], ["set", "packed"])
 
-    return save(texts.select("id", "text").mapInArrow(collect, f"set {SET}, shingles binary"), "shingles")
+    return texts.select("id", "text").mapInArrow(collect, f"set {SET}, packed binary")
 
 
 def likely_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
@@ -172,25 +172,40 @@ def likely_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
     return both.select("set", "size", "bitmap", "leader", "led", "leader_bitmap", "home").mapInArrow(screen, PAIR)
 
 
-def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b: nodes) among `pairs` (set, leader, home), by exact intersection.
+def passing(pairs: DataFrame, texts: DataFrame, pack: Callable[[np.ndarray], bytes], passes: Callable[[bytes, bytes], bool]) -> DataFrame:
+    """The `pairs` (set, leader, home) whose shingles, packed by `pack`, pass a comparison.
 
-    A set may be in thousands of pairs. Pairs with the same home have most of their
-    sets in common, so they are compared in batches, and each set's shingles travel
-    once a batch.
+    A set may be in thousands of pairs. Those with the same home have many sets in
+    common, so they are compared in batches, and each set travels once a batch.
     """
     batches = pairs.groupBy("home").agg(F.ceil(F.count("*") / BATCH).cast("int").alias("batches"))
     dealt = save(pairs.join(batches, "home").withColumn("batch", F.pmod(F.xxhash64("leader"), F.col("batches"))).drop("batches"), "dealt-pairs")
     sets = save(dealt.select("home", "batch", F.explode(F.array("set", "leader")).alias("set")).distinct(), "dealt-sets")
-    rows = sets.join(shingles_of(texts, sets), "set").select("home", "batch", F.col("set.node").alias("node"), "shingles")
-    wanted = dealt.select("home", "batch", F.col("set.node").alias("a"), F.col("leader.node").alias("b"))
+    rows = sets.join(packed_sets(texts, sets, pack), "set").select("home", "batch", F.col("set.node").alias("node"), "packed")
 
     def compare(wanted: pa.Table, rows: pa.Table) -> pa.Table:
-        shingles = dict(zip(rows["node"].to_pylist(), (np.frombuffer(s.as_py(), dtype="u8") for s in rows["shingles"]), strict=True))
-        close = [linked(shingles[a], shingles[b], percent) for a, b in zip(wanted["a"].to_pylist(), wanted["b"].to_pylist(), strict=True)]
-        return wanted.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+        packed = dict(zip(rows["node"].to_pylist(), rows["packed"].to_pylist(), strict=True))
+        both = zip(*(wanted[c].combine_chunks().field("node").to_pylist() for c in ("set", "leader")), strict=True)
+        return wanted.select(["set", "leader", "home"]).filter(pa.array([passes(packed[a], packed[b]) for a, b in both], pa.bool_()))
+
+    return dealt.groupBy("home", "batch").cogroup(rows.groupBy("home", "batch")).applyInArrow(compare, PAIR)
+
+
+def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b: nodes) among `pairs` (set, leader, home): by wide bitmaps first, which are short, then by exact intersection."""
+
+    def sized_map(shingles: np.ndarray) -> bytes:
+        return len(shingles).to_bytes(8, "little") + bitmap(shingles, 8)
+
+    def may_pass(a: bytes, b: bytes) -> bool:
+        maps = folded([a[8:], b[8:]])
+        return bool(most_percent(maps[0], maps[1], int.from_bytes(a[:8], "little"), int.from_bytes(b[:8], "little")) >= percent)
+
+    def is_linked(a: bytes, b: bytes) -> bool:
+        return linked(np.frombuffer(a, dtype="u8"), np.frombuffer(b, dtype="u8"), percent)
 
-    return wanted.groupBy("home", "batch").cogroup(rows.groupBy("home", "batch")).applyInArrow(compare, "a long, b long")
+    close = save(passing(pairs, texts, sized_map, may_pass), "close-pairs")
+    return passing(close, texts, np.ndarray.tobytes, is_linked).select(F.col("set.node").alias("a"), F.col("leader.node").alias("b"))
 
 
 def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int) -> DataFrame:
