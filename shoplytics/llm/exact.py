@@ -2,9 +2,9 @@
 
 The index is a Parquet table bucketed and sorted by digest. Each new batch of
 documents is reduced to one row per text, a sort-merge anti-join finds the
-texts that the index lacks, and those are appended. Only digests are shuffled,
-never texts, and a text that fills a third of the batch is folded into one row
-before the shuffle.
+texts that the index lacks, and those are appended. Decisions shuffle digests
+only; texts move when the documents that stay are picked out. A text that fills a
+third of the batch is folded into one row before the shuffle.
 """
 
 from __future__ import annotations
