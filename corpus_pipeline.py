@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in stages.
 
 Each stage takes the documents that the stage before it kept, written as Parquet
-and read again, so a failed run can resume from the last finished stage.
+and read again, so an executor lost later doesn't cause an earlier stage to run
+again. Every run starts from the raw documents. Null texts count as empty, and an
+empty table gives no sequences.
 """
 
 from __future__ import annotations
