@@ -73,24 +73,36 @@ def written(a: Column) -> Column:
     return F.array_join(F.transform(a, lambda h: F.lpad(F.lower(F.hex(h)), 8, "0")), "")
 
 
+def range_of(value: Column, borders: list[int]) -> Column:
+    """How many of the sorted `borders` lie at or below a value, by binary search; 0 for null."""
+    sorted_borders = F.split(F.lit(",".join(map(str, borders))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(borders).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(sorted_borders, at + step - 1) <= value, at + step).otherwise(at))
+
+
+def range_borders(ids: DataFrame, ranges: int) -> list[int]:
+    """Sorted borders of ranges of `doc_id` that hold about as many rows each."""
+    shares = [i / ranges for i in range(1, ranges)] or [0.5]
+    found = ids.agg(F.percentile_approx(F.col("doc_id").cast("long"), shares, 100 * ranges)).first()[0]  # one number a range
+    return sorted(set(found or [0]))
+
+
 def with_next(docs: DataFrame, chunks: int) -> DataFrame:
     """(doc_id, text, next_text), the next document in order of doc_id; after the last comes the first.
 
-    Documents are dealt by ranges of doc_id, and only the first document of each
-    range is passed on to the range before it.
+    Documents are dealt by ranges of doc_id that hold about as many documents
+    each, and only the first document of each range is passed on to the range
+    before it.
     """
-    low, high = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, width = low or 0, max(1, ((high or 0) - (low or 0)) // chunks + 1)
-    rows = docs.select(
-        F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"),
-        F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(-1)).alias("chunk"),
-    )
-    heads = rows.groupBy("chunk").agg(F.min_by("text", F.coalesce("doc_id", F.lit(low))).alias("text"))
+    rows = docs.select(F.col("doc_id").cast("long"), text_or_empty(F.col("text")).alias("text"))
+    rows = rows.withColumn("chunk", range_of(F.col("doc_id"), range_borders(docs, chunks)))
+    place = ["doc_id", F.xxhash64("text")]  # the text orders rows that repeat a doc_id
+    heads = rows.groupBy("chunk").agg(F.min_by("text", F.struct(*place)).alias("text"))
     in_order = Window.orderBy("chunk")  # one row per range
     following = heads.select(
         "chunk", F.coalesce(F.lead("text").over(in_order), F.first("text").over(in_order)).alias("head")
     )
-    return rows.withColumn("next_text", F.lead("text").over(Window.partitionBy("chunk").orderBy("doc_id", F.xxhash64("text")))).join(
+    return rows.withColumn("next_text", F.lead("text").over(Window.partitionBy("chunk").orderBy(*place))).join(
         following, "chunk", "left"
     ).select("doc_id", "text", F.coalesce("next_text", "head").alias("next_text"))
 
