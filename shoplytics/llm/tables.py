@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from shoplytics.plans.storage import work_root
 
+#: Deletes a query's shuffle files when it ends, not only when the driver collects garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def new_folder(spark, name: str) -> str:
     """A path under the cluster's shared work folder that no other run uses."""
@@ -19,10 +22,16 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """Write `df` as Parquet in the shared work folder and return the table read back.
 
     This cuts the lineage, so an executor lost later costs no recomputation, and
-    gives the planner the table's true size.
+    gives the planner the table's true size. Its shuffle files are deleted at once:
+    an operator of many steps needs disk for the largest of them, not for all.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = new_folder(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(CLEAN_UP, "false")
+    conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
