@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplytics.functions.exprs import TimeRange, ratio
 from shoplytics.functions.sequences import next_in_group
 from shoplytics.operators.products import PRODUCT_PAGES
+from shoplytics.operators.quality import normalise_url
 from shoplytics.operators.sessions import PVID, SID, URL, chosen_sessions, pageview_chunk
 
 # Checkout steps after a product page, in funnel order.
@@ -129,6 +131,26 @@ def common_paths_before_purchase(pageviews: DataFrame, orders: DataFrame, k: int
     return ranked.select(F.col("rank").cast("int").alias("rank"), "path", "sessions")
 
 
+def frequent_page_sequences(pageviews: DataFrame, least_share: float = 0.02, longest: int = 6, crawler_views: int = 500) -> DataFrame:
+    """Pages that many visits see in the same order, with or without others in between.
+
+    -> pages (joined with ' > '), length, sessions, share (of all visits)
+
+    Lists every sequence of two to `longest` pages found in at least `least_share`
+    of the visits. Sessions with `crawler_views` views or more are no visits and
+    don't count, so a visit's views always fit in one row. URLs are normalised.
+    """
+    crawlers = pageviews.groupBy(SID).agg(F.count_distinct(PVID).alias("n")).filter(F.col("n") >= crawler_views)
+    page = F.coalesce(normalise_url(F.col(URL)), F.lit(NULL_PAGE))
+    views = pageviews.join(crawlers, SID, "left_anti").groupBy(SID).agg(F.collect_set(F.struct(F.col(PVID).alias("id"), page.alias("page"))).alias("views"))
+    visits = views.select(F.transform(F.array_sort("views"), lambda v: F.array(v["page"])).alias("sequence")).checkpoint()
+    found = PrefixSpan(minSupport=least_share, maxPatternLength=longest).findFrequentSequentialPatterns(visits)
+    n, length = visits.count(), F.size("sequence")
+    return found.filter(length > 1).select(
+        F.concat_ws(" > ", F.flatten("sequence")).alias("pages"), length.alias("length"), F.col("freq").alias("sessions"), ratio("freq", F.lit(n)).alias("share")
+    )
+
+
 def crawler_sessions(pageviews: DataFrame, sessions: DataFrame, min_views: int = 500) -> DataFrame:
     """Sessions with at least `min_views` distinct pageview ids.
 

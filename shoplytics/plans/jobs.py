@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplytics.operators import approx, capacity, models, paths, quality, refunds, stats
+from shoplytics.operators import approx, audiences, capacity, models, paths, quality, refunds, stats, trends
 from shoplytics.operators import channels as C
 from shoplytics.operators import products as P
 from shoplytics.operators import sessions as S
@@ -330,3 +330,15 @@ def paid_traffic_halo(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_revenue_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     t = load_tables(spark, data_dir)
     return stats.bootstrap_revenue_interval(t.sessions, t.orders)
+
+
+def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audiences.audience_overlap(load_tables(spark, data_dir).sessions)
+
+
+def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return paths.frequent_page_sequences(load_tables(spark, data_dir).pageviews)
+
+
+def traffic_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.traffic_change_points(load_tables(spark, data_dir).sessions)

@@ -66,13 +66,17 @@ def refresh_days(
 ) -> DataFrame:
     """Compute and upsert the metrics of each (first_day, last_day) batch of days.
 
-    Each batch replaces the rows of its days in the daily metrics table.
-    Returns the table after the last batch.
+    Each batch replaces the rows of its days in the daily metrics table. Session
+    ids rise with time, so the range of a batch's ids tells the scan which parts of
+    the orders to skip. Returns the table after the last batch.
     """
     t = load_tables(spark, data_dir)
     table = VersionedTable(spark, table_dir or job_dir(spark, "daily_metrics", source=data_dir))
     for first_day, last_day in days:
-        table.merge(daily_metrics(t.sessions, t.orders, first_day, last_day), ["day"])
+        end = (dt.date.fromisoformat(last_day) + dt.timedelta(days=1)).isoformat()
+        low, high = t.sessions.filter(TimeRange.half_open(first_day, end).cond()).agg(F.min(SID), F.max(SID)).first()
+        orders = t.orders.filter(F.col(SID).between(low, high))
+        table.merge(daily_metrics(t.sessions, orders, first_day, last_day), ["day"])
     return table.snapshot()
 
 
