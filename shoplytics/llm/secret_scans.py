@@ -1,17 +1,21 @@
 """Finding leaked credentials without drowning in look-alikes.
 
-Every long string with a digit or mixed case in it is a candidate, and so is any
-value assigned to a credential or standing for the password in an address, however
-short. One token can hold several. A random forest tells keys
-and passwords from checksums, identifiers and addresses. It sees the candidate's
-length and make-up, how often letters and digits alternate, how much of it is
-dictionary words, the path it was found under and the words around it. It is
+Every long string is a candidate, and so is any string, however short, that is
+assigned to a credential, stands for the password in an address, or follows a word
+for credentials by three words or less. One token can hold several. A random forest
+tells keys and passwords from checksums, identifiers, addresses and prose. It sees
+the candidate's length and make-up, how usual its pairs of characters are in
+dictionary words, how much of it is such words, the path it was found under and the
+words around it. It is
 trained on findings that people have labelled. Only built-in expressions are
 used to find and describe candidates.
 """
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -30,11 +34,17 @@ VALUE = r"([A-Za-z0-9+/_\-]+=*)$"
 RUNS_BEFORE = 6
 CREDENTIAL = r"(?i)pass|pwd|token|secret|api|auth|bearer|credential|private|key"
 ASSIGNED = rf"{CREDENTIAL.replace('(?i)', '(?i)(?:')})[\w\-]*[\"']?\s*[=:]+[\s\"']*$"
+#: A word for credentials among whole words.
+NEAR = r"(?i)(?:^|[^a-z])(?:pass(?:w|phrase|code|\b)|pwd|token|secret|api\b|api[_-]|auth(?!or)|bearer|credential|private|key(?!bo|no))"
+#: Words after it that count as near.
+REACH = 3
 ADDRESS_USER = r"://[^\s/@:]*:$"
 IDENTIFIER = r"(?i)commit|hash|sha|md5|checksum|digest|uuid|guid|\bid\b|order|build|etag|version|revision"
 SAMPLE_PATH = r"(?i)test|example|sample|fixture|mock|doc"
 #: Words in the dictionary: the most frequent of the corpus.
 DICTIONARY = 1000
+#: Kinds of characters in pairs: a to z, and any other.
+KINDS = 27
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
@@ -50,6 +60,9 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
         assigned = lambda x: F.contains(x, F.lit("=")) | F.contains(x, F.lit(":"))
         worth = lambda x, i: (F.length(x) >= SHORTEST) | assigned(x) | assigned(around(w, i, -1)) | assigned(around(w, i, -2))
         places = F.filter(F.transform(w, lambda x, i: F.when(worth(x, i), i)), lambda i: i.isNotNull())
+        named = F.filter(F.transform(w, lambda x, i: F.when(x.rlike(NEAR), i)), lambda i: i.isNotNull())
+        after = F.filter(F.flatten(F.transform(named, lambda i: F.sequence(i + 1, i + REACH))), lambda i: i < F.size(w))
+        places = F.array_union(places, after)
         return F.transform(places, lambda i: F.struct(
             i.alias("place"), F.regexp_extract_all(F.get(w, i), F.lit(RUN), F.lit(0)).alias("runs"),
             F.concat_ws(" ", around(w, i, -3), around(w, i, -2), around(w, i, -1)).alias("before"), around(w, i, 1).alias("after"),
@@ -62,14 +75,14 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
             F.coalesce(F.startswith(F.get(runs, k + 1), F.lit("@")), F.lit(False)).alias("at"),
         ))
 
-    long_one = (F.length("value") >= SHORTEST) & F.col("value").rlike("[0-9]|[a-z][A-Z]")
+    long_one, near = F.length("value") >= SHORTEST, F.col("near").rlike(NEAR)
     return (
         docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.inline(F.transform(F.array(words), lambda w: F.struct(found(w).alias("found")))))
         .select("doc_id", "path", F.explode("found").alias("c"))
         .select("doc_id", "path", "c", F.inline(values(F.col("c.runs"))))
-        .select("doc_id", "c.place", "value", F.concat_ws(" ", "c.before", "lead").alias("before"), F.col("c.after").alias("after"), "path", "at")
-        .filter(long_one | F.col("before").rlike(ASSIGNED) | (F.col("at") & F.col("before").rlike(ADDRESS_USER)))
-        .drop("at")
+        .select("doc_id", "c.place", "value", F.concat_ws(" ", "c.before", "lead").alias("before"), F.col("c.after").alias("after"), "path", "at", F.col("c.before").alias("near"))
+        .filter(long_one | near | F.col("before").rlike(ASSIGNED) | (F.col("at") & F.col("before").rlike(ADDRESS_USER)))
+        .drop("at", "near")
     )
 
 
@@ -80,16 +93,28 @@ def dictionary(docs: DataFrame) -> list[str]:
     return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(DICTIONARY).collect()]
 
 
+def usual_pairs(known_words: list[str]) -> list[float]:
+    """How likely each kind of character is after each other one in the dictionary, as logarithms, by KINDS * first + second."""
+    kinds = [[ord(c) - 96 if "a" <= c <= "z" else 0 for c in word] for word in known_words]
+    pairs = Counter(pair for word in kinds for pair in zip(word, word[1:]))
+    firsts = Counter(first for word in kinds for first in word[:-1])
+    return [math.log((pairs[a, b] + 1) / (firsts[a] + KINDS)) for a in range(KINDS) for b in range(KINDS)]
+
+
 def described(found: DataFrame, known_words: list[str]) -> tuple[DataFrame, list[str]]:
     """Adds the forest's features to candidates; also returns their names."""
     value, n = F.col("value"), F.length("value")
     covered = F.aggregate(
         F.filter(F.array(*map(F.lit, known_words or [" "])), lambda w: F.contains(F.lower(value), w)), F.lit(0), lambda a, w: a + F.length(w)
     )
+    kinds = F.transform(F.split(F.lower(value), ""), lambda c: F.when(c.between("a", "z"), F.ascii(c) - 96).otherwise(0))
+    likely = F.array(*map(F.lit, usual_pairs(known_words)))
+    pairs = F.zip_with(F.slice(kinds, F.lit(1), n - 1), F.slice(kinds, F.lit(2), n - 1), lambda a, b: F.get(likely, a * KINDS + b))
     share = lambda pattern: F.regexp_count("value", F.lit(pattern)) / n
     features = {
         "length": n, "digits": share("[0-9]"), "capitals": share("[A-Z]"), "signs": share("[^A-Za-z0-9]"),
         "hexadecimal": value.rlike("^[0-9a-f]+$"), "changes": share("(?<=[A-Za-z])[0-9]|(?<=[0-9])[A-Za-z]"),
+        "transitions": F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + pair) / F.greatest(n - 1, F.lit(1)),
         "case_changes": share("(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"), "variety": F.size(F.array_distinct(F.split("value", ""))) / n,
         "dictionary": F.least(covered / n, F.lit(1.0)), "sample_path": F.col("path").rlike(SAMPLE_PATH), "path_depth": F.regexp_count("path", F.lit("/")),
         "credential_near": F.col("before").rlike(CREDENTIAL), "identifier_near": F.col("before").rlike(IDENTIFIER) | F.col("after").rlike(IDENTIFIER),

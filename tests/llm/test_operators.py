@@ -314,7 +314,7 @@ def test_secret_scan_tells_secrets_from_checksums(spark, none):
         [(i, f"{prose(20)} password={code(i)[:20]} {prose(5)} commit {code(-i)} {prose(3)}" if i % 9 else None, "src/a") for i in range(1, 200)],
         "doc_id long, text string, source string",
     )
-    findings = secret_scans.candidates(docs.filter("doc_id % 2 = 0")).withColumn("secret", F.col("before").contains("password").cast("int"))
+    findings = secret_scans.candidates(docs.filter("doc_id % 2 = 0")).withColumn("secret", F.col("before").endswith("password=").cast("int"))
     got = secret_scans.scan(docs.filter("doc_id % 2 = 1"), findings).collect()
     assert {(r.doc_id, r.value) for r in got} == {(i, code(i)[:20]) for i in range(1, 200, 2) if i % 9}
     assert secret_scans.scan(none, findings).count() == 0
@@ -324,11 +324,23 @@ def test_every_value_of_a_token_is_a_candidate(spark):
     # All credentials below are made up.
     texts = {
         '{"token":"a1b2c3d4e5f6g7h8i9","ttl":60}': "a1b2c3d4e5f6g7h8i9", "postgres://user:hunter@host/db": "hunter",
-        "k9k8k7k6k5k4k3k2k1,plain": "k9k8k7k6k5k4k3k2k1", "password = swordfish now": "swordfish", "see http://host:8080/a at noon: nothing": None,
+        "k9k8k7k6k5k4k3k2k1,plain": "k9k8k7k6k5k4k3k2k1", "password = swordfish": "swordfish", "see http://host:8080/a at noon: nothing": None,
+        "the password: is swordfish": "is swordfish", "correcthorsebatterystaple": "correcthorsebatterystaple", "its author passed a keyboard": None,
     }
     docs = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
     found = {(r.doc_id, r.value) for r in secret_scans.candidates(docs).collect()}
-    assert found == {(i, v) for i, v in enumerate(texts.values()) if v}
+    assert found == {(i, v) for i, values in enumerate(texts.values()) if values for v in values.split()}
+
+
+def test_pairs_of_characters_tell_words_from_keys(spark):
+    # The values are made up.
+    rows = spark.createDataFrame([("stationary",), ("x7qz9kvw2j",), ("a",)], "value string").selectExpr("value", "'' AS before", "'' AS after", "'' AS path")
+    described, _ = secret_scans.described(rows, ["station", "nation", "notary", "ration"])
+    usual = {r.value: r.is_transitions for r in described.collect()}
+    log = secret_scans.usual_pairs(["station", "nation", "notary", "ration"])
+    pair = lambda a, b: log[(ord(a) - 96) * secret_scans.KINDS + ord(b) - 96]
+    assert usual["stationary"] == pytest.approx(sum(map(pair, "stationar", "tationary")) / 9)
+    assert usual["x7qz9kvw2j"] < usual["stationary"] and usual["a"] == 0
 
 
 def test_word_hashes_ignore_case_and_punctuation():
