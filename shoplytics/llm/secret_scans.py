@@ -124,9 +124,15 @@ def described(found: DataFrame, known_words: list[str]) -> tuple[DataFrame, list
 
 
 def train(findings: DataFrame, known_words: list[str], trees: int = 40, depth: int = 8) -> PipelineModel:
-    """A forest from labelled findings: columns of `candidates` plus `secret` (0 or 1)."""
-    rows, names = described(findings.filter("secret IN (0, 1)").withColumn("secret", F.col("secret").cast("double")), known_words)
-    forest = RandomForestClassifier(labelCol="secret", featuresCol="features", numTrees=trees, maxDepth=depth, seed=7)
+    """A forest from labelled findings: columns of `candidates` plus `secret` (0 or 1).
+
+    Secrets are rare among candidates, so both labels weigh the same in total.
+    """
+    labelled = findings.filter("secret IN (0, 1)").withColumn("secret", F.col("secret").cast("double"))
+    sizes = {r["secret"]: r["count"] for r in labelled.groupBy("secret").count().collect()}  # two rows at most
+    weight = F.when(F.col("secret") == 1, 1 / sizes.get(1.0, 1)).otherwise(1 / sizes.get(0.0, 1)) * (sum(sizes.values()) / 2)
+    rows, names = described(labelled.withColumn("weight", weight), known_words)
+    forest = RandomForestClassifier(labelCol="secret", featuresCol="features", weightCol="weight", numTrees=trees, maxDepth=depth, seed=7)
     return Pipeline(stages=[VectorAssembler(inputCols=names, outputCol="features"), forest]).fit(rows)
 
 
