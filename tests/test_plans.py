@@ -33,3 +33,10 @@ def test_session_range_reaches_the_scan(spark, sf001):
     pushed = [line for line in explained.splitlines() if line.startswith("PushedFilters")]
     assert any("LessThan(created_at,2012-04-14T00:00)" in p and "EqualTo(utm_source,gsearch)" in p for p in pushed)
     assert "ReadSchema: struct<website_session_id:bigint,created_at:timestamp_ntz,utm_source:string,utm_campaign:string,device_type:string>" in explained
+
+
+@pytest.mark.parametrize("name", ["next_pageview", "product_pathing", "cross_sell_impact"])
+def test_next_views_are_found_without_sorting_all_views(spark, sf001, name):
+    plan = _plan(getattr(jobs, name)(spark, sf001))
+    join = next(line for line in plan.splitlines() if "Join [website_session_id" in line and "website_pageview_id" in line)
+    assert "ShuffledHashJoin" in join
