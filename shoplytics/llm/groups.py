@@ -32,18 +32,20 @@ def in_map(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits[(ids >> 6) & (MAP_WORDS - 1)] >> (ids & 63) & 1).astype(bool)
 
 
-def cut_groups(members: DataFrame, group: list[str]) -> DataFrame:
+def cut_groups(members: DataFrame, group: list[str], size: int | None = None) -> DataFrame:
     """Deals members of different components of a group to pairs of parts (adds low, high, part).
 
     `members` has the columns of `group`, `node` and `component`. Groups with one
-    component are left out. Components of PART members or more get parts of their
-    own, and parts of the same component don't meet, so members that are linked
-    already aren't copied for each other's sake.
+    component are left out. Parts have `size` members on average, PART if not given.
+    Components of that many members or more get parts of their own, and parts of the
+    same component don't meet, so members that are linked already aren't copied for
+    each other's sake.
     """
-    large = F.when(F.col("n") >= PART, F.struct("component", F.ceil(F.col("n") / PART).cast("int").alias("parts")))
-    small = F.coalesce(F.sum(F.when(F.col("n") < PART, F.col("n"))), F.lit(0))
+    size = size or PART
+    large = F.when(F.col("n") >= size, F.struct("component", F.ceil(F.col("n") / size).cast("int").alias("parts")))
+    small = F.coalesce(F.sum(F.when(F.col("n") < size, F.col("n"))), F.lit(0))
     sizes = members.groupBy(*group, "component").agg(F.count("*").alias("n")).groupBy(*group).agg(
-        F.count("*").alias("components"), F.collect_list(large).alias("large"), F.ceil(small / PART).cast("int").alias("shared")
+        F.count("*").alias("components"), F.collect_list(large).alias("large"), F.ceil(small / size).cast("int").alias("shared")
     ).filter("components > 1")
 
     def parts(component: Column, n: Column) -> Column:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -29,14 +30,17 @@ from pyspark.sql import functions as F
 
 from shoplytics.llm import words
 from shoplytics.llm.components import connected_components
-from shoplytics.llm.groups import PART, bit_map, cut_groups, in_map
-from shoplytics.llm.tables import row_id, save, text_or_empty
+from shoplytics.llm.groups import bit_map, cut_groups, in_map
+from shoplytics.llm.tables import row_id, save, save_last, text_or_empty
 
 SHINGLE = 4
 #: Slots of the table of document frequencies: 2^16.
 SLOT_BITS = 16
 #: In groups of more sets, most are joined by their likeliest partners before all pairs are looked at.
 LARGE = 64
+#: Sets of a group whose bitmaps are compared at once, on average. Each set is copied once for each
+#: such part of its group; bitmaps are short, so parts can be large and copies few.
+PART = 2048
 #: Leaders are taken as long as a round links this share of the sets that share a key.
 WORTH_A_ROUND = 0.01
 SET = "struct<node:long,id:long>"
@@ -141,7 +145,7 @@ def sharing_sets(sketches: DataFrame) -> DataFrame:
     found = save(found.join(shared.withColumnRenamed("id", "key"), "key", "left_semi").select("key", F.struct("node", "id").alias("set"), "size"), "sharing-sets")
     same = found.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("a"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("b"))
     once = same.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key")
-    return save(found.join(once, "key", "left_semi"), "distinct-groups")
+    return found.join(once, "key", "left_semi")
 
 
 def packed_sets(texts: DataFrame, sets: DataFrame, pack: Callable[[np.ndarray], bytes]) -> DataFrame:
@@ -240,7 +244,7 @@ def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bo
         .withColumn("above", F.explode(F.when(F.col("n") > PART, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
         .withColumn("band", F.when(F.col("n") > PART, band - F.col("above").cast("int")).otherwise(0))
     )
-    tiles = cut_groups(banded, ["key", "band"]).select("key", "band", "low", "high", (F.col("part") == F.col("low")).alias("first"), "set", "size", "component", "above")
+    tiles = cut_groups(banded, ["key", "band"], PART).select("key", "band", "low", "high", (F.col("part") == F.col("low")).alias("first"), "set", "size", "component", "above")
 
     def screen(table: pa.Table) -> pa.Table:
         maps, size, component, above, first = folded(table["bitmap"].to_pylist()), *(table[c].to_numpy() for c in ("size", "component", "above", "first"))
@@ -280,17 +284,20 @@ def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     text = text_or_empty(F.col("text"))
     texts = docs.select(F.col("doc_id").cast("long"), row_id(F.col("doc_id"), text).alias("id"), text.alias("text"))
     sketches = save(sketched(texts, document_frequencies(texts), percent), "sketches")
-    members = sharing_sets(sketches)
+    members = save_last(partial(sharing_sets, sketches), "members")
     sets = members.select("set").distinct()
     bitmaps = save(sketches.select(F.struct("node", "id").alias("set"), "bitmap").join(sets, "set", "left_semi").dropDuplicates(["set"]), "bitmaps")
 
+    def new_links(grouped: DataFrame, step: str, turn: int) -> DataFrame:
+        likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest")
+        return true_links(save(likely, "likely-pairs"), texts, percent)
+
     n_sets, links, grouped = bitmaps.count(), None, members.withColumn("component", F.col("set.node"))
     for step in ("leaders", "nearest", "all"):
         for turn in count():
-            likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest")
-            found = save(true_links(save(likely, "likely-pairs"), texts, percent), "links")
+            found = save_last(partial(new_links, grouped, step, turn), "links")
             links = found if links is None else links.unionByName(found)
-            components = save(connected_components(links), "components").toDF("node", "component")
+            components = save_last(partial(connected_components, links), "components").toDF("node", "component")
             if step == "all":
                 break
             grouped = save(members.withColumn("node", F.col("set.node")).join(components, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node"), "grouped")

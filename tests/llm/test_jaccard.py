@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
+from urllib.parse import urlparse
 
 import pytest
 
-from shoplytics.llm import groups, jaccard
+from shoplytics.llm import groups, jaccard, tables
 
 SCHEMA = "doc_id long, text string, node long, size int, id string, component int"
 
@@ -67,3 +69,21 @@ def test_rows_without_id_and_empty_tables(spark):
     got = {r.doc_id: r.component_id for r in jaccard.linked_documents(docs).collect()}
     assert got[None] == got[4] < 0 and got[5] == 5
     assert jaccard.linked_documents(docs.limit(0)).count() == 0
+
+
+def test_members_of_large_groups_are_copied_few_times(spark):
+    members = spark.range(6000).selectExpr("1L AS key", "0 AS band", "id AS node", "id AS component")
+    assert groups.cut_groups(members, ["key", "band"], jaccard.PART).count() <= 3 * 6000
+
+
+def test_tables_saved_on_the_way_are_deleted(spark):
+    kept = []
+
+    def build():
+        inner = tables.save_last(lambda: tables.save(spark.range(5).toDF("n"), "first").filter("n > 1"), "second")
+        kept.append(inner.inputFiles())
+        return inner.filter("n > 2")
+
+    last = tables.save_last(build, "last")
+    assert sorted(r.n for r in last.collect()) == [3, 4]
+    assert not any(os.path.exists(urlparse(f).path) for f in kept[0]) and kept[0]
