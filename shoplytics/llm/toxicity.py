@@ -62,9 +62,8 @@ def character_model(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 18, dtype="i8")
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for i in range(0, len(texts), 100):
-                s = symbols("  ".join(["", *texts[i : i + 100], ""]))
+            for i in range(0, batch.num_rows, 100):
+                s = symbols("  ".join(["", *batch["text"][i : i + 100].to_pylist(), ""]))
                 total += np.bincount(s[:-2] << 12 | s[1:-1] << 6 | s[2:], minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["symbols", "n"])

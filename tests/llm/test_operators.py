@@ -11,11 +11,12 @@ import os
 import random
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoplytics.llm import (
-    components, exact, fingerprints, groups, lines, mixing, near_duplicates, packing, secret_scans, substrings, toxicity, warc, words,
+    components, exact, fingerprints, groups, lines, mixing, near_duplicates, packing, secret_scans, substrings, tables, toxicity, warc, words,
 )
 from shoplytics.llm.tables import new_folder
 
@@ -135,6 +136,18 @@ def test_sampled_buckets_follow_similarity():
     assert met >= 98
 
 
+def test_saved_steps_hand_few_bytes_at_once_to_python(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    before = spark.conf.get(tables.MOST_BYTES)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("word "), 400).alias("text"))
+    found = tables.save(texts.mapInArrow(sizes, "size long"), "sizes").agg(F.max("size"), F.sum("size")).first()
+    assert found[0] <= 1.1 * tables.BATCH_BYTES and found[1] >= 9000 * 2000
+    assert spark.conf.get(tables.MOST_BYTES) == before
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101)], "a long, b long")
     got = {r.node: r.component for r in components.connected_components(links).collect()}
