@@ -216,7 +216,12 @@ def remaining_links(grouped: DataFrame, vectors: DataFrame, threshold: float) ->
 def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """Components (node, component) of similar texts among those that share a bucket (members: bucket, text)."""
     vectors = save(vectors_of(texts, idf, members), "vectors")
-    links, grouped = None, members.withColumn("component", F.col("text.node"))
+    groups, grouped = None, members.withColumn("component", F.col("text.node"))
+
+    def joined(found: DataFrame) -> DataFrame:
+        # What is linked already is one link a text.
+        return connected_components(found if groups is None else found.unionByName(groups.toDF("a", "b")))
+
     for turn in range(ROUNDS):
         leaders = (
             grouped.groupBy("bucket")
@@ -227,12 +232,10 @@ def links_between(texts: DataFrame, members: DataFrame, idf: np.ndarray, thresho
         )
         leaders = save(leaders, "leaders")
         pairs = save(grouped.join(leaders, "bucket").filter("component != led").select("text", "leader").distinct(), "pairs")
-        found = save(similar(pairs, vectors, threshold), "links")
-        links = found if links is None else links.unionByName(found)
-        groups = save(connected_components(links), "components")
+        groups = save(joined(save(similar(pairs, vectors, threshold), "links")), "components")
         grouped = members.withColumn("node", F.col("text.node")).join(groups, "node", "left")
         grouped = save(grouped.select("bucket", "text", F.coalesce("component", "node").alias("component")), "grouped")
-    return connected_components(links.unionByName(save(remaining_links(grouped, vectors, threshold), "links")))
+    return joined(save(remaining_links(grouped, vectors, threshold), "links"))
 
 
 def text_node(text: Column) -> Column:

@@ -43,7 +43,8 @@ CHUNK = re.compile(r" ?[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+(?![\S\x1c-\x1f])|[^\S\x1c-
 class Encoder(dict):
     """Ids (little-endian unsigned 32-bit) of a byte-level BPE tokenizer file, remembered by chunk of text."""
 
-    MOST_CHUNKS = 1_000_000
+    #: Workers live on after a task, and so does what they remember.
+    MOST_CHUNKS = 200_000
 
     def __init__(self, spec: str) -> None:
         import tiktoken
