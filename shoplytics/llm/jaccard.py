@@ -292,11 +292,12 @@ def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest")
         return true_links(save(likely, "likely-pairs"), texts, percent)
 
-    n_sets, links, grouped = bitmaps.count(), None, members.withColumn("component", F.col("set.node"))
+    n_sets, components, grouped = bitmaps.count(), None, members.withColumn("component", F.col("set.node"))
     for step in ("leaders", "nearest", "all"):
         for turn in count():
             found = save_last(partial(new_links, grouped, step, turn), "links")
-            links = found if links is None else links.unionByName(found)
+            # What is linked already is one link a set.
+            links = found if components is None else found.unionByName(components.toDF("a", "b"))
             components = save_last(partial(connected_components, links), "components").toDF("node", "component")
             if step == "all":
                 break
