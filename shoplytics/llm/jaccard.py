@@ -1,15 +1,18 @@
 """Linking documents whose word shingles overlap, exactly and without comparing all pairs.
 
-1. Shingles are put in one order for all documents: rare ones first, by a table
-   of document frequencies of fixed size. Of two sets that overlap enough, the
-   first few shingles in that order always have one in common. Only sets that
-   share such a key are compared.
-2. Each set gets a bitmap of its hashed shingles. Bits that only one of two sets
-   has are shingles that the other lacks, which bounds their overlap from above
-   and spares most exact comparisons.
-3. Sets that share a key are first compared with one of them, a leader, and in
-   large groups with their likeliest partner. This joins most copies without
-   going through all pairs. Rounds go on while they link many.
+1. Each set is cut into a few more parts than there can be shingles that only one of
+   two linked sets has, so linked sets have whole parts in common. A part of several
+   shingles is seldom the same by chance, so texts that merely share a phrase don't
+   meet. Parts are put in one order for all documents: rare ones first, by a table of
+   document frequencies of fixed size. The first few in that order are a set's keys.
+   Linked sets always share one, and large ones several, so sets with fewer shared
+   keys are left out. Only sets that share a key are compared.
+2. Sets that share a key get a bitmap of their hashed shingles. Bits that only one of
+   two sets has are shingles that the other lacks, which bounds their overlap from
+   above and spares most exact comparisons.
+3. Sets that share a key are first compared with one of them, a leader, and then
+   with their likeliest partner in one of their large groups. This joins most copies
+   without going through all pairs. Rounds go on while they link many.
 4. Sets that share a key and aren't in one component yet meet in tiles of
    neighbouring size bands. Pairs that the bitmaps let pass are compared by exact
    intersection of their sorted shingles. No pair that could be linked is left out.
@@ -34,6 +37,8 @@ from shoplytics.llm.groups import bit_map, cut_groups, in_map
 from shoplytics.llm.tables import row_id, save, save_last, text_or_empty
 
 SHINGLE = 4
+#: Below this percentage, linked sets may have no part in common, and each shingle is a part of its own.
+LEAST_FOR_PARTS = 70
 #: Slots of the table of document frequencies: 2^16.
 SLOT_BITS = 16
 #: In groups of more sets, most are joined by their likeliest partners before all pairs are looked at.
@@ -63,18 +68,49 @@ def node_of(shingles: np.ndarray) -> int:
     return int(words.mix(words.mix(shingles ^ np.uint64(words.BASE)).sum(dtype="u8", keepdims=True) + np.uint64(len(shingles))).view("i8")[0])
 
 
-def slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - SLOT_BITS)).astype("i8")
+def most_apart(n: int, percent: int) -> int:
+    """The most shingles that only one of two linked sets has, if one of them has `n`."""
+    return (n + 100 * n // percent) * (100 - percent) // (100 + percent)
 
 
-def document_frequencies(texts: DataFrame) -> np.ndarray:
-    """In how many documents the shingles of each slot occur."""
+def spare(n: int, percent: int) -> int:
+    """Keys of a set of `n` shingles beyond those that it needs to share one with each linked set; it shares as many more."""
+    return most_apart(n, percent) // 8 if percent >= LEAST_FOR_PARTS else 0
+
+
+def part_bits(n: int, percent: int) -> int:
+    """Sets whose larger partner has `n` shingles are cut into two to the power of this many parts."""
+    return (3 * most_apart(n, percent) // 2 + 3).bit_length()
+
+
+def set_parts(shingles: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Hashes of a set's parts, and how many of them a linked set may lack, for each number of parts that a linked set may have."""
+    n = len(shingles)
+    if percent < LEAST_FOR_PARTS:
+        yield shingles, n + percent * n // -100
+        return
+    mixed, apart = words.mix(shingles), most_apart(n, percent)
+    for bits in range(part_bits(n, percent), part_bits(100 * n // percent, percent) + 1):
+        part = shingles >> np.uint64(64 - bits)
+        begins = np.concatenate([[0], np.flatnonzero(part[1:] != part[:-1]) + 1])
+        parts = words.mix(np.add.reduceat(mixed, begins) + np.uint64(bits))
+        # Sets with too few parts that aren't empty, which are very rare, all meet.
+        yield parts if len(parts) > apart + spare(n, percent) else np.append(parts, np.uint64(bits)), apart
+
+
+def slots(parts: np.ndarray) -> np.ndarray:
+    return (parts >> np.uint64(64 - SLOT_BITS)).astype("i8")
+
+
+def document_frequencies(texts: DataFrame, percent: int) -> np.ndarray:
+    """In how many documents the parts of each slot occur."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << SLOT_BITS, dtype="i8")
         for batch in batches:
-            for found in shingle_sets(batch["text"]):
-                np.add.at(total, slots(found), 1)
+            found = [slots(parts) for s in shingle_sets(batch["text"]) if len(s) for parts, _ in set_parts(s, percent)]
+            if found:
+                total += np.bincount(np.concatenate(found), minlength=len(total))
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
 
@@ -84,15 +120,20 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return frequency
 
 
-def first_shingles(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest shingles of a set; sets linked by `percent` have one of these in common."""
-    n = len(shingles) + percent * len(shingles) // -100 + 1  # all but the least overlap with any linked set, and one more
-    return shingles[np.argsort(frequency[slots(shingles)], kind="stable")[:n]]
+def set_keys(shingles: np.ndarray, frequency: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The rarest parts of a set, and how many of these it shares at least with any set that is linked by `percent`."""
+    n, keys, least = len(shingles), [], 1 + spare(percent * len(shingles) // 100, percent)
+    for parts, lacking in set_parts(shingles, percent):
+        wanted = lacking + 1 + spare(n, percent)
+        keys.append(parts[np.argsort(frequency[slots(parts)], kind="stable")[:wanted]])
+        if len(parts) <= wanted:
+            least = 1
+    return np.concatenate(keys), least
 
 
-def bitmap(shingles: np.ndarray, width: int = 2) -> bytes:
-    """A bit for each hashed shingle, in a map of `width` to twice as many bits a shingle."""
-    bits = np.zeros(max(64, width << len(shingles).bit_length()), dtype="u1")
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A bit for each hashed shingle, in a map of 4 to 8 bits a shingle."""
+    bits = np.zeros(max(64, 4 << len(shingles).bit_length()), dtype="u1")
     bits[(words.mix(shingles) & np.uint64(len(bits) - 1)).astype("i8")] = 1
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -115,15 +156,18 @@ def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
 
 
 def sketched(texts: DataFrame, frequency: np.ndarray, percent: int) -> DataFrame:
-    """(doc_id, id, node, size, keys, bitmap) for each document; node is null and keys are empty without words."""
+    """(doc_id, id, node, size, least, keys) for each document; node is null and keys are empty without words."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(node_of(s), len(s), first_shingles(s, frequency, percent).view("i8"), bitmap(s)) if len(s) else (None, 0, [], b"") for s in shingle_sets(batch["text"])]
-            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["id"], *columns], ["doc_id", "id", "node", "size", "keys", "bitmap"])
+            rows = []
+            for s in shingle_sets(batch["text"]):
+                keys, least = set_keys(s, frequency, percent) if len(s) else (s, 0)
+                rows.append((node_of(s) if len(s) else None, len(s), least, keys.view("i8")))
+            columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate([pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["id"], *columns], ["doc_id", "id", "node", "size", "least", "keys"])
 
-    return texts.mapInArrow(sketch, "doc_id long, id long, node long, size long, keys array<long>, bitmap binary")
+    return texts.mapInArrow(sketch, "doc_id long, id long, node long, size long, least long, keys array<long>")
 
 
 def sharing_sets(sketches: DataFrame) -> DataFrame:
@@ -135,14 +179,18 @@ def sharing_sets(sketches: DataFrame) -> DataFrame:
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, key = pc.list_parent_indices(batch["keys"]), batch["keys"].flatten()
-            kept = pa.array(in_map(key.to_numpy(), wanted))
-            columns = batch.select(["node", "id", "size"]).take(row.filter(kept)).columns
-            yield pa.RecordBatch.from_arrays([key.filter(kept), *columns], ["key", "node", "id", "size"])
+            kept = in_map(key.to_numpy(), wanted)
+            shared_by = np.bincount(row.to_numpy()[kept], minlength=len(batch))
+            kept = pa.array(kept & (shared_by >= batch["least"].to_numpy())[row.to_numpy()])
+            columns = batch.select(["node", "id", "size", "least"]).take(row.filter(kept)).columns
+            yield pa.RecordBatch.from_arrays([key.filter(kept), *columns], ["key", "node", "id", "size", "least"])
 
-    found = sketches.select("node", "id", "size", "keys").mapInArrow(pick, "key long, node long, id long, size long")
+    found = sketches.select("node", "id", "size", "least", "keys").mapInArrow(pick, "key long, node long, id long, size long, least long")
     # Copies of a set are folded here, before the shuffle; the first stands for all.
-    found = found.groupBy("key", "node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    found = save(found.join(shared.withColumnRenamed("id", "key"), "key", "left_semi").select("key", F.struct("node", "id").alias("set"), "size"), "sharing-sets")
+    found = found.groupBy("key", "node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("least").alias("least"))
+    found = save(found.join(shared.withColumnRenamed("id", "key"), "key", "left_semi"), "found-keys")
+    enough = found.groupBy("node").agg(F.count("*").alias("n"), F.first("least").alias("least")).filter("n >= least")
+    found = save(found.join(enough, "node", "left_semi").select("key", F.struct("node", "id").alias("set"), "size"), "sharing-sets")
     same = found.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("a"), F.bit_xor(F.xxhash64("set", F.lit(1))).alias("b"))
     once = same.groupBy("n", "a", "b").agg(F.min("key").alias("key")).select("key")
     return found.join(once, "key", "left_semi")
@@ -176,8 +224,8 @@ def likely_pairs(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFram
     return both.select("set", "size", "bitmap", "leader", "led", "leader_bitmap", "home").mapInArrow(screen, PAIR)
 
 
-def passing(pairs: DataFrame, texts: DataFrame, pack: Callable[[np.ndarray], bytes], passes: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The `pairs` (set, leader, home) whose shingles, packed by `pack`, pass a comparison.
+def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b: nodes) among `pairs` (set, leader, home), by exact intersection.
 
     A set may be in thousands of pairs. Those with the same home have many sets in
     common, so they are compared in batches, and each set travels once a batch.
@@ -185,31 +233,15 @@ def passing(pairs: DataFrame, texts: DataFrame, pack: Callable[[np.ndarray], byt
     batches = pairs.groupBy("home").agg(F.ceil(F.count("*") / BATCH).cast("int").alias("batches"))
     dealt = save(pairs.join(batches, "home").withColumn("batch", F.pmod(F.xxhash64("leader"), F.col("batches"))).drop("batches"), "dealt-pairs")
     sets = save(dealt.select("home", "batch", F.explode(F.array("set", "leader")).alias("set")).distinct(), "dealt-sets")
-    rows = sets.join(packed_sets(texts, sets, pack), "set").select("home", "batch", F.col("set.node").alias("node"), "packed")
+    rows = sets.join(packed_sets(texts, sets, np.ndarray.tobytes), "set").select("home", "batch", F.col("set.node").alias("node"), "packed")
 
     def compare(wanted: pa.Table, rows: pa.Table) -> pa.Table:
-        packed = dict(zip(rows["node"].to_pylist(), rows["packed"].to_pylist(), strict=True))
-        both = zip(*(wanted[c].combine_chunks().field("node").to_pylist() for c in ("set", "leader")), strict=True)
-        return wanted.select(["set", "leader", "home"]).filter(pa.array([passes(packed[a], packed[b]) for a, b in both], pa.bool_()))
-
-    return dealt.groupBy("home", "batch").cogroup(rows.groupBy("home", "batch")).applyInArrow(compare, PAIR)
-
-
-def true_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b: nodes) among `pairs` (set, leader, home): by wide bitmaps first, which are short, then by exact intersection."""
-
-    def sized_map(shingles: np.ndarray) -> bytes:
-        return len(shingles).to_bytes(8, "little") + bitmap(shingles, 8)
-
-    def may_pass(a: bytes, b: bytes) -> bool:
-        maps = folded([a[8:], b[8:]])
-        return bool(most_percent(maps[0], maps[1], int.from_bytes(a[:8], "little"), int.from_bytes(b[:8], "little")) >= percent)
-
-    def is_linked(a: bytes, b: bytes) -> bool:
-        return linked(np.frombuffer(a, dtype="u8"), np.frombuffer(b, dtype="u8"), percent)
+        packed = {node: np.frombuffer(p, dtype="u8") for node, p in zip(rows["node"].to_pylist(), rows["packed"].to_pylist(), strict=True)}
+        a, b = (wanted[c].combine_chunks().field("node") for c in ("set", "leader"))
+        kept = [linked(packed[i], packed[j], percent) for i, j in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        return pa.table({"a": a, "b": b}).filter(pa.array(kept, pa.bool_()))
 
-    close = save(passing(pairs, texts, sized_map, may_pass), "close-pairs")
-    return passing(close, texts, np.ndarray.tobytes, is_linked).select(F.col("set.node").alias("a"), F.col("leader.node").alias("b"))
+    return dealt.groupBy("home", "batch").cogroup(rows.groupBy("home", "batch")).applyInArrow(compare, "a long, b long")
 
 
 def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int) -> DataFrame:
@@ -222,11 +254,12 @@ def leader_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, turn: int
     return likely_pairs(pairs, bitmaps, percent)
 
 
-def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bool, turn: int) -> DataFrame:
     """Likely pairs (set, leader) of sets that share a key but not their component (grouped: key, set, size, component).
 
-    With `nearest`, large groups only give each set's likeliest partner, which is
-    enough to join most of them and doesn't grow with the square of their size.
+    With `nearest`, each set only gets its likeliest partner in one of its large
+    groups, another one each turn. Similar sets mostly go to the same group. This is
+    enough to join most of them and doesn't grow with the square of a group's size.
     """
     member = F.struct("component", "set", "size")
     sizes = grouped.groupBy("key").agg(F.count("*").alias("n"), F.min(member).alias("a"), F.max(member).alias("b")).filter("a.component < b.component")
@@ -239,8 +272,12 @@ def tile_pairs(grouped: DataFrame, bitmaps: DataFrame, percent: int, nearest: bo
     sizes = sizes.filter("n > 2").select("key", "n")
     # Groups too large for one tile are cut into size bands: linked sets lie in the same or in neighbouring ones. The margin is for rounding.
     band = F.floor(F.log(F.col("size").cast("double")) / (math.log(100 / percent) * (1 + 1e-9)))
+    members = grouped.join(sizes, "key")
+    if nearest:
+        one = F.min(F.struct(F.xxhash64("key", F.lit(turn)), "key", "size", "component", "n")).alias("one")
+        members = members.groupBy("set").agg(one).select("set", "one.key", "one.size", "one.component", "one.n")
     banded = (
-        grouped.join(sizes, "key").withColumn("node", F.col("set.node"))
+        members.withColumn("node", F.col("set.node"))
         .withColumn("above", F.explode(F.when(F.col("n") > PART, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
         .withColumn("band", F.when(F.col("n") > PART, band - F.col("above").cast("int")).otherwise(0))
     )
@@ -283,13 +320,13 @@ def linked_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
     """
     text = text_or_empty(F.col("text"))
     texts = docs.select(F.col("doc_id").cast("long"), row_id(F.col("doc_id"), text).alias("id"), text.alias("text"))
-    sketches = save(sketched(texts, document_frequencies(texts), percent), "sketches")
+    sketches = save(sketched(texts, document_frequencies(texts, percent), percent), "sketches")
     members = save_last(partial(sharing_sets, sketches), "members")
-    sets = members.select("set").distinct()
-    bitmaps = save(sketches.select(F.struct("node", "id").alias("set"), "bitmap").join(sets, "set", "left_semi").dropDuplicates(["set"]), "bitmaps")
+    sets = save(members.select("set").distinct(), "sets")
+    bitmaps = save(packed_sets(texts, sets, bitmap).withColumnRenamed("packed", "bitmap").join(sets, "set", "left_semi").dropDuplicates(["set"]), "bitmaps")
 
     def new_links(grouped: DataFrame, step: str, turn: int) -> DataFrame:
-        likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest")
+        likely = leader_pairs(grouped, bitmaps, percent, turn) if step == "leaders" else tile_pairs(grouped, bitmaps, percent, step == "nearest", turn)
         return true_links(save(likely, "likely-pairs"), texts, percent)
 
     n_sets, components, grouped = bitmaps.count(), None, members.withColumn("component", F.col("set.node"))

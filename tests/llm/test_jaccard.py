@@ -6,6 +6,7 @@ import os
 import random
 from urllib.parse import urlparse
 
+import numpy as np
 import pytest
 
 from shoplytics.llm import groups, jaccard, tables
@@ -87,3 +88,58 @@ def test_tables_saved_on_the_way_are_deleted(spark):
     last = tables.save_last(build, "last")
     assert sorted(r.n for r in last.collect()) == [3, 4]
     assert not any(os.path.exists(urlparse(f).path) for f in kept[0]) and kept[0]
+
+
+@pytest.mark.parametrize("percent", [60, 70, 85, 95])
+def test_linked_sets_share_enough_keys(percent):
+    rng = np.random.default_rng(percent)
+    frequency = rng.integers(0, 50, 1 << jaccard.SLOT_BITS)
+    near = 0
+    for _ in range(4000):
+        n = int(rng.choice([rng.integers(1, 60), rng.integers(60, 1500)]))
+        pool = np.unique(rng.integers(0, 1 << 64, 2 * n + 2, dtype="u8", endpoint=False))
+        rng.shuffle(pool)
+        apart = jaccard.most_apart(n, percent)
+        lost = int(rng.integers(0, min(n - 1, apart) + 1))
+        a, b = np.sort(pool[:n]), np.sort(pool[lost : max(n, n + apart - lost - int(rng.integers(0, 3)))])
+        if not jaccard.linked(a, b, percent):
+            continue
+        near += 1
+        (keys, least), (others, least_too) = (jaccard.set_keys(s, frequency, percent) for s in (a, b))
+        assert len(np.intersect1d(keys, others)) >= max(least, least_too) >= 1
+    assert near > 300
+
+
+def saved_rows(monkeypatch, docs):
+    """How many rows each step's table has while `docs` are linked, in the order of the steps."""
+    rows = []
+
+    def counted(save):
+        def run(what, name):
+            table = save(what, name)
+            rows.append((name, table.count()))
+            return table
+
+        return run
+
+    monkeypatch.setattr(jaccard, "save", counted(tables.save))
+    monkeypatch.setattr(jaccard, "save_last", counted(tables.save_last))
+    jaccard.linked_documents(docs).count()
+    return rows
+
+
+def test_texts_that_share_a_phrase_do_not_meet(spark, monkeypatch):
+    rng = random.Random(1)
+    text = [" ".join([*(f"w{rng.randrange(10**9)}" for _ in range(300)), f"phrase {i % 20} in a few texts", *(f"w{rng.randrange(10**9)}" for _ in range(100))]) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(text)), "doc_id long, text string")
+    assert dict(saved_rows(monkeypatch, docs))["members"] == 0
+
+
+def test_near_copies_seek_a_partner_in_one_group(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "LARGE", 8)
+    monkeypatch.setattr(jaccard, "WORTH_A_ROUND", 1)  # one round of each kind
+    rng = random.Random(2)
+    base = [f"w{i}" for i in range(150)]
+    docs = spark.createDataFrame([(i, edited(rng, base, 5)) for i in range(80)], "doc_id long, text string")
+    tiles = [n for name, n in saved_rows(monkeypatch, docs) if name == "tiles"]
+    assert 0 < tiles[0] <= 80
